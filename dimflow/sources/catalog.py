@@ -60,6 +60,8 @@ def slice_predicates(column: str, lower: int, upper: int, slices: int) -> list[s
     if slices == 1 or upper <= lower:
         return ["1 = 1"]
     slices = min(slices, upper - lower)
+    if slices == 1:
+        return ["1 = 1"]
     stride = (upper - lower) / slices
     bounds = [int(lower + i * stride) for i in range(1, slices)]
     preds = [f"{column} < {bounds[0]} OR {column} IS NULL"]

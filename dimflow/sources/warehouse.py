@@ -13,6 +13,7 @@ counting never reads the input a second time.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import urlparse
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -42,6 +43,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path part of ``path`` once its file system has qualified it."""
+    hpath, fs = _hadoop_path(spark, path)
+    return str(fs.makeQualified(hpath).toUri().getPath())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     hpath, fs = _hadoop_path(spark, path)
     return bool(fs.exists(hpath))
@@ -99,9 +106,9 @@ class Warehouse:
         Overwriting deletes the target before the input is read, so such a
         write would silently empty the table.
         """
-        target = self.path(layer, name).rstrip("/") + "/"
+        target = qualified_path(self.spark, self.path(layer, name)).rstrip("/") + "/"
         for f in df.inputFiles():
-            if f.startswith(target) or f.replace("file:", "", 1).startswith(target.replace("file:", "", 1)):
+            if urlparse(f).path.startswith(target):
                 raise SelfOverwriteError(f"{self.table_name(layer, name)} is an input of the write that would replace it")
 
     def write(self, df: DataFrame, layer: str, name: str) -> WriteReport:
