@@ -5,8 +5,9 @@ table into one task.  Instead the table is range-partitioned on the key and
 sorted within partitions; each row's position inside its partition comes from
 ``monotonically_increasing_id`` (partition number in the high bits, position
 in the low bits), and a tiny table of partition sizes gives each partition
-its starting offset.  The partitioned table is checkpointed once, so the
-sizes and the rows come from the same partitioning even if tasks rerun.
+its starting offset.  The numbered rows are staged once on shared storage,
+so the sizes and the rows come from the same partitioning even if tasks
+rerun or executors are lost.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimflow.session import work_root
+from dimflow.session import stage
 
 _LOW_BITS = 33
 
@@ -24,7 +25,6 @@ def with_row_index(df: DataFrame, key: str, name: str = "row_index", partitions:
 
     ``key`` must be unique; ties would get an arbitrary order.
     """
-    work_root(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n, F.col(key).asc())
@@ -32,8 +32,8 @@ def with_row_index(df: DataFrame, key: str, name: str = "row_index", partitions:
         .withColumn("_id", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_id"), _LOW_BITS))
         .withColumn("_pos", F.col("_id").bitwiseAND(F.lit((1 << _LOW_BITS) - 1)))
-        .checkpoint(eager=True)
     )
+    ranged, _ = stage(ranged, "row-index")
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: the running total is cheap even in one task.
     offsets = sizes.select(

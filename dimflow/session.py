@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "dimflow") -> SparkSession:
@@ -53,3 +53,31 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder under the work root for one job run."""
     return f"{work_root(spark)}/dimflow-runs/{label}-{uuid.uuid4().hex}"
+
+
+_STAGED: set[str] = set()
+
+
+def stage(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """Write ``df`` once as Parquet under the shared work folder and read it back.
+
+    Cuts the lineage in one pass (a reliable ``checkpoint()`` of an uncached
+    plan computes it twice) and survives lost executors, since the files sit
+    on the shared storage the session's checkpoints use.  Returns the staged
+    DataFrame and its folder, for :func:`unstage` once no reader needs it.
+    """
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/dimflow-staging/{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    _STAGED.add(path)
+    return spark.read.parquet(path), path
+
+
+def unstage(spark: SparkSession, path: str) -> None:
+    """Remove a folder written by :func:`stage` in this process; other paths are left alone."""
+    if path not in _STAGED:
+        return
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    _STAGED.discard(path)

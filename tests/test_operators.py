@@ -51,9 +51,9 @@ def test_merge_equals_latest_over_all_rows_and_is_idempotent(spark, scratch):
     path = scratch + "/target"
     create_upsert_table(df.where(F.col("ModifiedDate") < F.lit(cutoff)), path, LINE_KEY, order(), buckets=7)
     batch = df.where(F.col("ModifiedDate") >= F.lit(cutoff))
-    merge_upsert(spark, path, batch, LINE_KEY, order(), buckets=7)
+    merge_upsert(spark, path, batch, LINE_KEY, order())
     first = sorted(map(tuple, read_upsert_table(spark, path).collect()))
-    merge_upsert(spark, path, batch, LINE_KEY, order(), buckets=7)
+    merge_upsert(spark, path, batch, LINE_KEY, order())
     second = sorted(map(tuple, read_upsert_table(spark, path).collect()))
     best = {}
     for r in rows:
