@@ -30,6 +30,7 @@ from dimflow.plans.refresh import (
     load_two_sinks,
     read_csv_export,
     refresh_steps,
+    reports_frame,
     replicate,
     run_steps,
 )
@@ -310,3 +311,22 @@ def export_sales_csv_by_territory_job(spark: SparkSession, source_dir: str) -> D
 
 
 EXPORT_SALES_CSV_BY_TERRITORY_SQL = "SELECT * FROM fact_internet_sales"
+
+
+def refresh_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The run report of a full refresh: table, layer, rows written and status per write."""
+    wh = warehouse_for_run(spark, "refresh-report")
+    return reports_frame(spark, full_refresh(_source(spark, source_dir), wh)).select("table", "layer", "rows", "status")
+
+
+REFRESH_REPORT_SQL = (
+    " UNION ALL ".join(
+        f"SELECT 'src_{name}' AS \"table\", 'src' AS layer, (SELECT count(*) FROM {given}) AS rows, 'ok' AS status "
+        f"WHERE '{name}' IN ({_FOUND_SQL})"
+        for name, given in SOURCE_FILES.items()
+    )
+    + " UNION ALL SELECT 'stg_DimProduct', 'stg', (SELECT count(*) FROM dim_product), 'ok'"
+    + " UNION ALL SELECT 'stg_DimProductSubcategory', 'stg', (SELECT count(*) FROM dim_product_subcategory), 'ok'"
+    + " UNION ALL SELECT 'stg_DimProductCategory', 'stg', (SELECT count(*) FROM dim_product_category), 'ok'"
+    + f" UNION ALL SELECT 'prd_DimProductCategory', 'prd', (SELECT count(*) FROM ({PRODUCT_HIERARCHY_SQL}) h), 'ok'"
+)

@@ -130,3 +130,34 @@ def sales_with_territory(sales: DataFrame, territories: DataFrame) -> DataFrame:
     return sales.select(*LINE_COLUMNS, "SalesTerritoryKey", "SalesAmount").join(names, "SalesTerritoryKey").select(
         *LINE_COLUMNS, "SalesTerritoryKey", "SalesAmount", "SalesTerritoryRegion", "SalesTerritoryCountry", "SalesTerritoryGroup"
     )
+
+
+def shipped_late_by_territory_group(latest: DataFrame, territories: DataFrame) -> DataFrame:
+    """Per territory group and order month, lines shipped after their due date.
+
+    ``late_lines`` counts lines with ShipDate after DueDate, ``shipped_lines``
+    all lines with a ship date; unshipped lines and unknown territories are
+    left out.  Aggregated per territory key first, then joined.
+    """
+    shipped = latest.where(F.col("ShipDate").isNotNull())
+    per_key = shipped.groupBy("SalesTerritoryKey", order_month().alias("order_month")).agg(
+        F.count(F.lit(1)).alias("shipped"),
+        F.count_if(F.col("ShipDate") > F.col("DueDate")).alias("late"),
+    )
+    return (
+        per_key.join(territories.select("SalesTerritoryKey", "SalesTerritoryGroup"), "SalesTerritoryKey")
+        .groupBy("SalesTerritoryGroup", "order_month")
+        .agg(F.sum("shipped").cast("bigint").alias("shipped_lines"), F.sum("late").cast("bigint").alias("late_lines"))
+    )
+
+
+def sales_by_product_line_month(latest: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Lines and sales per product line (as cleaned) and order month, published products only."""
+    per_product = latest.groupBy("ProductKey", order_month().alias("order_month")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("SalesAmount").alias("amount")
+    )
+    return (
+        per_product.join(hierarchy.select("ProductKey", "ProductLine"), "ProductKey")
+        .groupBy("ProductLine", "order_month")
+        .agg(F.sum("lines").cast("bigint").alias("order_lines"), F.sum("amount").cast("decimal(29,4)").alias("sales_amount"))
+    )

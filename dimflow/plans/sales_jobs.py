@@ -290,3 +290,33 @@ def incremental_sales_extract_job(spark: SparkSession, source_dir: str) -> DataF
 
 
 ALL_SALES_SQL = "SELECT * FROM fact_internet_sales"
+
+SALES_SHIPPED_LATE_BY_TERRITORY_SQL = f"""
+WITH l AS ({LATEST_SALES_REVISION_SQL})
+SELECT t.SalesTerritoryGroup, strftime(l.OrderDate, '%Y-%m') AS order_month,
+       count(*) AS shipped_lines, count(*) FILTER (WHERE l.ShipDate > l.DueDate) AS late_lines
+FROM l JOIN dim_sales_territory t ON l.SalesTerritoryKey = t.SalesTerritoryKey
+WHERE l.ShipDate IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def sales_shipped_late_by_territory_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines shipped after their due date, per territory group and order month."""
+    src = _source(spark, source_dir)
+    return S.shipped_late_by_territory_group(latest_revision(src.given("fact_internet_sales")), src.given("dim_sales_territory"))
+
+
+SALES_BY_PRODUCT_LINE_MONTH_SQL = f"""
+WITH l AS ({LATEST_SALES_REVISION_SQL}), h AS ({PRODUCT_HIERARCHY_SQL})
+SELECT h.ProductLine, strftime(l.OrderDate, '%Y-%m') AS order_month, count(*) AS order_lines,
+       CAST(sum(l.SalesAmount) AS DECIMAL(29,4)) AS sales_amount
+FROM l JOIN h ON l.ProductKey = h.ProductKey
+GROUP BY 1, 2
+"""
+
+
+def sales_by_product_line_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and sales per product line and order month over the latest line revisions."""
+    src = _source(spark, source_dir)
+    return S.sales_by_product_line_month(latest_revision(src.given("fact_internet_sales")), hierarchy_from(src))
