@@ -110,3 +110,13 @@ def test_partitioned_csv_export(spark, scratch):
     export_csv(df, scratch + "/p", partition_by=["part"])
     back = read_csv(spark, scratch + "/p", df.schema)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_jdbc_warehouse_names_follow_the_layer_rule(spark):
+    from dimflow.sources.jdbc_warehouse import JdbcWarehouse
+
+    # Made-up connection settings; nothing connects in this test.
+    wh = JdbcWarehouse(spark, "jdbc:postgresql://db.invalid:5432/dw", {"user": "u", "password": "p"}, schema="public")
+    assert wh.qualified("stg", "DimProduct") == "public.stg_DimProduct"
+    with pytest.raises(ValueError):
+        wh.qualified("tmp", "DimProduct")
