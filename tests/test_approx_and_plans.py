@@ -95,3 +95,33 @@ def test_sliced_scan_pushes_each_range(spark, sf_dir):
     plan = _plan(L.partitioned_table_scan_job(spark, sf_dir))
     assert plan.count("FileScan parquet") == 8
     assert "GreaterThanOrEqual(ProductKey" in plan and "IsNull(ProductKey)" in plan
+
+
+PURE_JOBS = [
+    S.latest_sales_revision_job, S.dedupe_sales_lines_job, S.sales_by_category_month_job, S.sales_by_territory_group_job,
+    S.customer_order_counts_job, S.approx_customers_by_category_job, S.approx_sales_quantiles_by_territory_job,
+    S.approx_distinct_orders_by_month_job, S.sample_sales_lines_job, S.late_sales_lines_job, S.restated_sales_lines_job,
+    S.sales_with_product_hierarchy_job, S.sales_with_territory_job, S.sales_orphan_products_job, S.sales_version_mismatch_job,
+    S.sales_shipped_late_by_territory_job, S.sales_by_product_line_month_job,
+    P.product_hierarchy_current_job, P.project_columns_job, P.rename_columns_job, P.fill_nulls_job, P.filter_in_list_job,
+    P.cast_columns_job, P.inner_join_job, P.snowflake_join_job, P.join_suffixes_job, P.current_product_versions_job,
+    P.category_product_counts_job, P.products_without_subcategory_job, P.hierarchy_dropped_products_job,
+    P.subcategories_without_category_job, P.multiple_current_versions_job, P.products_without_current_version_job,
+    P.product_version_overlaps_job, P.fill_report_job, P.duplicate_dimension_keys_job, P.null_profile_job,
+    L.discover_tables_job, L.discover_tables_any_schema_job, L.source_query_scan_job, L.partitioned_table_scan_job,
+]
+
+
+GLOBAL_AGGREGATES = {P.fill_report_job, P.null_profile_job}
+
+
+def test_no_python_and_no_whole_table_single_partition(spark, sf_dir):
+    for job in PURE_JOBS:
+        plan = _plan(job(spark, sf_dir))
+        for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert marker not in plan, (job.__name__, marker)
+        if job in GLOBAL_AGGREGATES:
+            # One partial row per task crosses into the single final partition.
+            assert "partial_count" in plan, job.__name__
+        else:
+            assert "SinglePartition" not in plan, job.__name__
