@@ -2,7 +2,9 @@
 
 Every check is one or two scans with aggregation or an anti/semi join; none
 collects rows.  Reference checks reduce the dimension to a distinct key set
-first, so a repeated lookup key can never multiply fact rows.
+first, so a repeated lookup key can never multiply fact rows, and join fact
+rows through :func:`~dimflow.operators.joins.lookup_join`, so a product that
+holds a large share of the sales is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from dimflow.functions.clean import fill_value
+from dimflow.operators.joins import hot_keys, lookup_join
 
 LINE_COLUMNS = ("SalesOrderNumber", "SalesOrderLineNumber", "RevisionNumber")
 FAR_FUTURE = "9999-12-31 23:59:59.999999"
@@ -82,7 +85,7 @@ def duplicate_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
 
 def rows_without_match(df: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is NULL or matches no ``lookup`` row."""
-    return df.join(lookup.select(key).distinct(), key, "left_anti")
+    return lookup_join(df, lookup.select(key).distinct(), key, "left_anti")
 
 
 def quarantine_reason(sales: DataFrame, products: DataFrame, territories: DataFrame) -> DataFrame:
@@ -93,7 +96,10 @@ def quarantine_reason(sales: DataFrame, products: DataFrame, territories: DataFr
     """
     known_products = products.select("ProductKey").distinct().withColumn("_p", F.lit(True))
     known_territories = territories.select("SalesTerritoryKey").distinct().withColumn("_t", F.lit(True))
-    flagged = sales.join(known_products, "ProductKey", "left").join(known_territories, "SalesTerritoryKey", "left")
+    # Hot keys are sampled from the sales themselves, not from a join result.
+    hot_products, hot_territories = hot_keys(sales, "ProductKey"), hot_keys(sales, "SalesTerritoryKey")
+    with_products = lookup_join(sales, known_products, "ProductKey", "left", hot=hot_products)
+    flagged = lookup_join(with_products, known_territories, "SalesTerritoryKey", "left", hot=hot_territories)
     reason = (
         F.when(F.col("_p").isNull(), F.lit("unknown_product"))
         .when(F.col("_t").isNull(), F.lit("unknown_territory"))
@@ -177,7 +183,7 @@ def version_overlaps(products: DataFrame) -> DataFrame:
 def version_mismatches(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Line revisions booked to a product version not valid on the order date."""
     versions = products.select("ProductKey", "StartDate", "EndDate")
-    joined = sales.select(*LINE_COLUMNS, "ProductKey", "OrderDate").join(versions, "ProductKey")
+    joined = lookup_join(sales.select(*LINE_COLUMNS, "ProductKey", "OrderDate"), versions, "ProductKey")
     invalid = (F.col("OrderDate") < F.col("StartDate")) | (
         F.col("EndDate").isNotNull() & (F.col("OrderDate") >= F.col("EndDate"))
     )

@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def join_on(
@@ -51,3 +52,56 @@ def flatten(base: DataFrame, steps: Sequence[tuple[DataFrame, str]]) -> DataFram
     for lookup, key in steps:
         out = join_on(out, lookup, key)
     return out
+
+
+SALT = "_salt"
+
+
+def hot_keys(df: DataFrame, key: str, share: float = 0.01, sample_fraction: float = 0.01, seed: int = 7) -> list:
+    """Key values holding at least ``share`` of the rows, estimated from a sample.
+
+    At most ``1 / share`` values can qualify, so the list brought to the
+    driver has a fixed bound whatever the table's size.  NULL is never hot
+    (it matches nothing in an equi-join).
+    """
+    sampled = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction, seed=seed)
+    total = sampled.count()
+    if total == 0:
+        return []
+    limit = max(1, int(1 / share))
+    counts = sampled.groupBy(key).count().where(F.col("count") >= F.lit(share * total))
+    return [r[0] for r in counts.orderBy(F.col("count").desc()).limit(limit).collect()]
+
+
+def lookup_join(
+    fact: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    salts: int = 16,
+    hot: list | None = None,
+) -> DataFrame:
+    """Join fact rows to a lookup on ``key``, splitting hot keys over ``salts`` tasks.
+
+    Fact rows of a hot key get a salt from a hash of the whole row (stable if
+    a task is rerun); the lookup rows of hot keys are repeated once per salt,
+    all other rows carry salt 0.  Each fact row still meets exactly the
+    lookup rows of its key, so inner, left, semi and anti joins keep their
+    meaning, while a key holding a third of the table is spread over
+    ``salts`` partitions instead of one.  When the lookup is small enough
+    the planner broadcasts it and the salt costs next to nothing.  A
+    streaming input is joined per micro-batch without salting.
+    """
+    if fact.isStreaming:
+        # Each micro-batch is joined on its own, so its size bounds any skew.
+        return fact.join(lookup, key, how)
+    if hot is None:
+        hot = hot_keys(fact, key)
+    if not hot:
+        return fact.join(lookup, key, how)
+    is_hot = F.col(key).isin(hot)
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns])
+    salted_fact = fact.withColumn(SALT, F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))).cast("array<int>")
+    salted_lookup = lookup.withColumn(SALT, F.explode(copies))
+    return salted_fact.join(salted_lookup, [key, SALT], how).drop(SALT)

@@ -1,6 +1,8 @@
 """Sales reports over the fact table.
 
-Each report aggregates before it joins: the fact rows are first reduced to
+Row-level joins of fact rows to a dimension go through
+:func:`~dimflow.operators.joins.lookup_join`, which splits hot keys.  Each
+report aggregates before it joins: the fact rows are first reduced to
 one row (or one sketch) per product, order or territory with map-side
 partial aggregation, and only that small result meets the dimension.  A
 best-selling product that holds a large share of all rows therefore never
@@ -12,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimflow.operators.joins import lookup_join
+
 LINE_COLUMNS = ("SalesOrderNumber", "SalesOrderLineNumber", "RevisionNumber")
 
 
@@ -119,7 +123,7 @@ def sample_lines(sales: DataFrame, fraction: float = 0.01, seed: int = 42) -> Da
 def sales_with_hierarchy(sales: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """Each sales row with its product, subcategory and category names."""
     names = hierarchy.select("ProductKey", "ProductName", "ProductSubcategoryName", "ProductCategoryName")
-    return sales.select(*LINE_COLUMNS, "ProductKey", "SalesAmount").join(names, "ProductKey").select(
+    return lookup_join(sales.select(*LINE_COLUMNS, "ProductKey", "SalesAmount"), names, "ProductKey").select(
         *LINE_COLUMNS, "ProductKey", "SalesAmount", "ProductName", "ProductSubcategoryName", "ProductCategoryName"
     )
 
@@ -127,7 +131,7 @@ def sales_with_hierarchy(sales: DataFrame, hierarchy: DataFrame) -> DataFrame:
 def sales_with_territory(sales: DataFrame, territories: DataFrame) -> DataFrame:
     """Each sales row with its territory region, country and group."""
     names = territories.select("SalesTerritoryKey", "SalesTerritoryRegion", "SalesTerritoryCountry", "SalesTerritoryGroup")
-    return sales.select(*LINE_COLUMNS, "SalesTerritoryKey", "SalesAmount").join(names, "SalesTerritoryKey").select(
+    return lookup_join(sales.select(*LINE_COLUMNS, "SalesTerritoryKey", "SalesAmount"), names, "SalesTerritoryKey").select(
         *LINE_COLUMNS, "SalesTerritoryKey", "SalesAmount", "SalesTerritoryRegion", "SalesTerritoryCountry", "SalesTerritoryGroup"
     )
 

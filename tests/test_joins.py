@@ -22,3 +22,19 @@ def test_flatten_chains_keys_brought_in(spark):
     out = flatten(p, [(s, "s"), (c, "c")])
     assert out.columns == ["p", "s", "c", "cname"]
     assert [tuple(r) for r in out.collect()] == [(1, 5, 100, "cat")]
+
+
+def test_lookup_join_splits_hot_keys_without_changing_results(spark):
+    from dimflow.operators.joins import hot_keys, lookup_join
+
+    # One key holds most of the rows; key 5 has no lookup row; NULL matches nothing.
+    fact_rows = [(1, i) for i in range(300)] + [(2, i) for i in range(20)] + [(5, 0), (None, 1)] + [(1, 0)] * 3
+    fact = spark.createDataFrame(fact_rows, "k int, v int")
+    lookup = spark.createDataFrame([(1, "one"), (2, "two"), (None, "null")], "k int, name string")
+    assert hot_keys(fact, "k", share=0.2, sample_fraction=1.0) == [1]
+    for how in ("inner", "left", "left_anti", "left_semi"):
+        salted = lookup_join(fact, lookup, "k", how, salts=4, hot=[1])
+        plain = fact.join(lookup, "k", how)
+        assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr), how
+    salted = lookup_join(fact, lookup, "k", "inner", salts=4, hot=[1])
+    assert "_salt" in salted._jdf.queryExecution().executedPlan().toString()
