@@ -62,8 +62,11 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.01, sample_fraction: floa
 
     At most ``1 / share`` values can qualify, so the list brought to the
     driver has a fixed bound whatever the table's size.  NULL is never hot
-    (it matches nothing in an equi-join).
+    (it matches nothing in an equi-join).  A streaming input has none: each
+    micro-batch is joined on its own.
     """
+    if df.isStreaming:
+        return []
     sampled = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction, seed=seed)
     total = sampled.count()
     if total == 0:
