@@ -57,23 +57,20 @@ def flatten(base: DataFrame, steps: Sequence[tuple[DataFrame, str]]) -> DataFram
 SALT = "_salt"
 
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.01, sample_fraction: float = 0.01, seed: int = 7) -> list:
-    """Key values holding at least ``share`` of the rows, estimated from a sample.
-
-    At most ``1 / share`` values can qualify, so the list brought to the
-    driver has a fixed bound whatever the table's size.  NULL is never hot
-    (it matches nothing in an equi-join).  A streaming input has none: each
-    micro-batch is joined on its own.
+def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
+    """Key values that may hold ``share`` or more of the rows.
+
+    One pass of Spark's frequent-items sketch over the key column: every key
+    at or above ``share`` is returned (a few rarer ones may be too, which only
+    costs a little salting).  At most about ``1 / share`` values come back,
+    so the list on the driver has a fixed bound whatever the table's size.
+    NULL is never hot (it matches nothing in an equi-join).  A streaming
+    input has none: each micro-batch is joined on its own.
     """
     if df.isStreaming:
         return []
-    sampled = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction, seed=seed)
-    total = sampled.count()
-    if total == 0:
-        return []
-    limit = max(1, int(1 / share))
-    counts = sampled.groupBy(key).count().where(F.col("count") >= F.lit(share * total))
-    return [r[0] for r in counts.orderBy(F.col("count").desc()).limit(limit).collect()]
+    items = df.select(key).where(F.col(key).isNotNull()).stat.freqItems([key], support=share).first()[0]
+    return list(items or [])
 
 
 def lookup_join(

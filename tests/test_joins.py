@@ -31,7 +31,7 @@ def test_lookup_join_splits_hot_keys_without_changing_results(spark):
     fact_rows = [(1, i) for i in range(300)] + [(2, i) for i in range(20)] + [(5, 0), (None, 1)] + [(1, 0)] * 3
     fact = spark.createDataFrame(fact_rows, "k int, v int")
     lookup = spark.createDataFrame([(1, "one"), (2, "two"), (None, "null")], "k int, name string")
-    assert hot_keys(fact, "k", share=0.2, sample_fraction=1.0) == [1]
+    assert 1 in hot_keys(fact, "k", share=0.2) and None not in hot_keys(fact, "k", share=0.2)
     for how in ("inner", "left", "left_anti", "left_semi"):
         salted = lookup_join(fact, lookup, "k", how, salts=4, hot=[1])
         plain = fact.join(lookup, "k", how)
