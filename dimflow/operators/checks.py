@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from dimflow.functions.clean import fill_value
-from dimflow.operators.joins import hot_keys, lookup_join
+from dimflow.operators.joins import lookup_join
 
 LINE_COLUMNS = ("SalesOrderNumber", "SalesOrderLineNumber", "RevisionNumber")
 FAR_FUTURE = "9999-12-31 23:59:59.999999"
@@ -96,10 +96,9 @@ def quarantine_reason(sales: DataFrame, products: DataFrame, territories: DataFr
     """
     known_products = products.select("ProductKey").distinct().withColumn("_p", F.lit(True))
     known_territories = territories.select("SalesTerritoryKey").distinct().withColumn("_t", F.lit(True))
-    # Hot keys are sampled from the sales themselves, not from a join result.
-    hot_products, hot_territories = hot_keys(sales, "ProductKey"), hot_keys(sales, "SalesTerritoryKey")
-    with_products = lookup_join(sales, known_products, "ProductKey", "left", hot=hot_products)
-    flagged = lookup_join(with_products, known_territories, "SalesTerritoryKey", "left", hot=hot_territories)
+    with_products = lookup_join(sales, known_products, "ProductKey", "left")
+    # Hot territories are looked for in the sales themselves, not in a join result.
+    flagged = lookup_join(with_products, known_territories, "SalesTerritoryKey", "left", hot_from=sales)
     reason = (
         F.when(F.col("_p").isNull(), F.lit("unknown_product"))
         .when(F.col("_t").isNull(), F.lit("unknown_territory"))

@@ -73,6 +73,9 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
     return list(items or [])
 
 
+BROADCAST_MAX_ROWS = 1_000_000
+
+
 def lookup_join(
     fact: DataFrame,
     lookup: DataFrame,
@@ -80,23 +83,29 @@ def lookup_join(
     how: str = "inner",
     salts: int = 16,
     hot: list | None = None,
+    hot_from: DataFrame | None = None,
+    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """Join fact rows to a lookup on ``key``, splitting hot keys over ``salts`` tasks.
-
-    Fact rows of a hot key get a salt from a hash of the whole row (stable if
-    a task is rerun); the lookup rows of hot keys are repeated once per salt,
-    all other rows carry salt 0.  Each fact row still meets exactly the
-    lookup rows of its key, so inner, left, semi and anti joins keep their
-    meaning, while a key holding a third of the table is spread over
-    ``salts`` partitions instead of one.  When the lookup is small enough
-    the planner broadcasts it and the salt costs next to nothing.  A
-    streaming input is joined per micro-batch without salting.
+    """Join fact rows to a lookup on ``key`` without letting a hot key land on one task.
+
+    The lookup's rows are counted first (one pass over a dimension).  Up to
+    ``broadcast_max_rows`` it is broadcast: every task joins its own fact
+    rows locally and skew cannot arise.  Beyond that bound the join
+    shuffles, and keys that may hold 1% or more of the fact rows (``hot``,
+    found in ``hot_from``, default the fact itself) are split over ``salts``
+    partitions: their fact rows get a salt from a hash of the whole row
+    (stable if a task is rerun) and their lookup rows are repeated once per
+    salt, while all other rows carry salt 0.  Each fact row still meets
+    exactly the lookup rows of its key, so inner, left, semi and anti joins
+    keep their meaning.  A streaming input is joined per micro-batch.
     """
     if fact.isStreaming:
         # Each micro-batch is joined on its own, so its size bounds any skew.
         return fact.join(lookup, key, how)
+    if lookup.count() <= broadcast_max_rows:
+        return fact.join(F.broadcast(lookup), key, how)
     if hot is None:
-        hot = hot_keys(fact, key)
+        hot = hot_keys(fact if hot_from is None else hot_from, key)
     if not hot:
         return fact.join(lookup, key, how)
     is_hot = F.col(key).isin(hot)
@@ -104,4 +113,4 @@ def lookup_join(
     salted_fact = fact.withColumn(SALT, F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
     copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))).cast("array<int>")
     salted_lookup = lookup.withColumn(SALT, F.explode(copies))
-    return salted_fact.join(salted_lookup, [key, SALT], how).drop(SALT)
+    return salted_fact.hint("shuffle_hash").join(salted_lookup, [key, SALT], how).drop(SALT)

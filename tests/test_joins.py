@@ -33,8 +33,14 @@ def test_lookup_join_splits_hot_keys_without_changing_results(spark):
     lookup = spark.createDataFrame([(1, "one"), (2, "two"), (None, "null")], "k int, name string")
     assert 1 in hot_keys(fact, "k", share=0.2) and None not in hot_keys(fact, "k", share=0.2)
     for how in ("inner", "left", "left_anti", "left_semi"):
-        salted = lookup_join(fact, lookup, "k", how, salts=4, hot=[1])
+        # A zero row bound forces the salted shuffle path even for this small lookup.
+        salted = lookup_join(fact, lookup, "k", how, salts=4, hot=[1], broadcast_max_rows=0)
+        broadcast = lookup_join(fact, lookup, "k", how)
         plain = fact.join(lookup, "k", how)
+        assert sorted(map(tuple, broadcast.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr), how
         assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr), how
-    salted = lookup_join(fact, lookup, "k", "inner", salts=4, hot=[1])
-    assert "_salt" in salted._jdf.queryExecution().executedPlan().toString()
+    salted = lookup_join(fact, lookup, "k", "inner", salts=4, hot=[1], broadcast_max_rows=0)
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan and "BroadcastHashJoin" not in plan
+    small = lookup_join(fact, lookup, "k", "inner")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in small and "BuildRight" in small
