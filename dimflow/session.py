@@ -13,16 +13,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def local_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "dimflow") -> SparkSession:
+def local_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "dimflow", driver_memory: str = "8g"
+) -> SparkSession:
     """A session with the settings the library is tested with.
 
     Adaptive execution stays on: it coalesces small shuffle partitions,
     switches joins to broadcast once a side is measured small, and splits
-    skewed join partitions.  The web UI stays off.
+    skewed join partitions.  In local mode every task runs in the driver's
+    JVM, so ``driver_memory`` is the executors' memory too (it applies when
+    this call starts the JVM).  The web UI stays off.
     """
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
