@@ -397,6 +397,44 @@ def duplicate_dimension_keys_job(spark: SparkSession, source_dir: str) -> DataFr
 
 PROFILED_TABLES = ("source_tables", *SOURCE_FILES.values())
 
+# The columns of each profiled table, in table order, as the extracts carry them.
+PROFILED_COLUMNS = {
+    "source_tables": ["object_id", "schema_name", "table_name", "type_desc", "create_date", "modify_date", "is_ms_shipped"],
+    "dim_product": [
+        "ProductKey", "ProductAlternateKey", "ProductSubcategoryKey", "WeightUnitMeasureCode", "SizeUnitMeasureCode",
+        "EnglishProductName", "SpanishProductName", "FrenchProductName", "StandardCost", "FinishedGoodsFlag", "Color",
+        "SafetyStockLevel", "ReorderPoint", "ListPrice", "Size", "SizeRange", "Weight", "DaysToManufacture",
+        "ProductLine", "DealerPrice", "Class", "Style", "ModelName", "EnglishDescription", "FrenchDescription",
+        "StartDate", "EndDate", "Status",
+    ],
+    "dim_product_subcategory": [
+        "ProductSubcategoryKey", "ProductSubcategoryAlternateKey", "EnglishProductSubcategoryName",
+        "SpanishProductSubcategoryName", "FrenchProductSubcategoryName", "ProductCategoryKey",
+    ],
+    "dim_product_category": [
+        "ProductCategoryKey", "ProductCategoryAlternateKey", "EnglishProductCategoryName",
+        "SpanishProductCategoryName", "FrenchProductCategoryName",
+    ],
+    "dim_sales_territory": [
+        "SalesTerritoryKey", "SalesTerritoryAlternateKey", "SalesTerritoryRegion", "SalesTerritoryCountry",
+        "SalesTerritoryGroup",
+    ],
+    "fact_internet_sales": [
+        "ProductKey", "OrderDateKey", "DueDateKey", "ShipDateKey", "CustomerKey", "PromotionKey", "CurrencyKey",
+        "SalesTerritoryKey", "SalesOrderNumber", "SalesOrderLineNumber", "RevisionNumber", "OrderQuantity",
+        "UnitPrice", "ExtendedAmount", "UnitPriceDiscountPct", "DiscountAmount", "ProductStandardCost",
+        "TotalProductCost", "SalesAmount", "TaxAmt", "Freight", "CarrierTrackingNumber", "CustomerPONumber",
+        "OrderDate", "DueDate", "ShipDate", "ModifiedDate",
+    ],
+}
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+    f'count(*) FILTER (WHERE "{c}" IS NULL) AS null_count FROM {t}'
+    for t in PROFILED_TABLES
+    for c in PROFILED_COLUMNS[t]
+)
+
 
 def null_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and NULLs of every column of the catalog and the five source tables."""

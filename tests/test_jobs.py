@@ -73,6 +73,7 @@ JOBS_WITH_SQL = [
     (S.quarantine_bad_sales_job, S.QUARANTINE_BAD_SALES_SQL),
     (P.duplicate_dimension_keys_job, P.DUPLICATE_DIMENSION_KEYS_SQL),
     (P.fill_report_job, P.FILL_REPORT_SQL),
+    (P.null_profile_job, P.NULL_PROFILE_SQL),
     (L.refresh_report_job, L.REFRESH_REPORT_SQL),
     (S.sales_shipped_late_by_territory_job, S.SALES_SHIPPED_LATE_BY_TERRITORY_SQL),
     (S.sales_by_product_line_month_job, S.SALES_BY_PRODUCT_LINE_MONTH_SQL),
