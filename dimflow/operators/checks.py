@@ -144,38 +144,53 @@ def products_without_current_version(products: DataFrame) -> DataFrame:
     )
 
 
-def version_overlaps(products: DataFrame) -> DataFrame:
+def version_overlaps(products: DataFrame, bucket_days: int = 365) -> DataFrame:
     """Pairs of versions of one product whose validity periods share an instant.
 
-    Periods run from StartDate (inclusive) to EndDate (exclusive, NULL open).
-    A window pass first keeps only versions that overlap a neighbour in start
-    order; only those meet in the self-join, so products whose versions
-    follow one another cleanly produce no candidate pairs at all.
+    Periods run from StartDate (inclusive) to EndDate (exclusive, NULL open);
+    empty periods overlap nothing.  Of two overlapping versions, the one that
+    starts first (ties by ProductKey) still runs when the other starts, so a
+    range join finds them: each period is spread over the ``bucket_days``
+    time buckets it covers, the other side offers only the bucket of its
+    start, and the two meet on (natural key, bucket).  Each overlapping pair
+    meets in exactly one bucket, and versions that merely follow one another
+    meet at most at the bucket where one ends and the next begins - so the
+    candidates stay close to the real overlaps, never all pairs of a
+    product with many versions.  Open periods are spread only up to the
+    latest start in the table, since no version can start after it.
     """
     end = F.coalesce(F.col("EndDate"), F.lit(FAR_FUTURE).cast("timestamp_ntz"))
     periods = products.select("ProductAlternateKey", "ProductKey", "StartDate", end.alias("_end")).where(
         F.col("_end") > F.col("StartDate")
     )
-    w = Window.partitionBy("ProductAlternateKey").orderBy("StartDate", "ProductKey")
-    flagged = periods.withColumn(
-        "_prev_end", F.max("_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    ).withColumn("_next_start", F.lead("StartDate").over(w))
-    overlapping = flagged.where(
-        (F.col("_prev_end") > F.col("StartDate")) | (F.col("_next_start") < F.col("_end"))
-    ).select("ProductAlternateKey", "ProductKey", "StartDate", "_end")
-    a = overlapping.alias("a")
-    b = overlapping.alias("b")
-    pairs = a.join(
-        b,
+    last_start = periods.agg(F.max("StartDate")).first()[0]
+    if last_start is None:
+        return periods.select(
+            "ProductAlternateKey", F.col("ProductKey").alias("ProductKey_a"), F.col("ProductKey").alias("ProductKey_b")
+        ).limit(0)
+
+    def bucket(column: Column) -> Column:
+        return F.floor(F.datediff(F.to_date(column), F.lit("1970-01-01").cast("date")) / F.lit(bucket_days)).cast("int")
+
+    last_bucket = bucket(F.lit(last_start).cast("timestamp_ntz"))
+    spans = periods.withColumn(
+        "_bucket", F.explode(F.sequence(bucket(F.col("StartDate")), F.least(bucket(F.col("_end")), last_bucket)))
+    ).alias("a")
+    starts = periods.withColumn("_bucket", bucket(F.col("StartDate"))).alias("b")
+    earlier = (F.col("a.StartDate") < F.col("b.StartDate")) | (
+        (F.col("a.StartDate") == F.col("b.StartDate")) & (F.col("a.ProductKey") < F.col("b.ProductKey"))
+    )
+    pairs = spans.join(
+        starts,
         (F.col("a.ProductAlternateKey") == F.col("b.ProductAlternateKey"))
-        & (F.col("a.ProductKey") < F.col("b.ProductKey"))
-        & (F.col("a.StartDate") < F.col("b._end"))
+        & (F.col("a._bucket") == F.col("b._bucket"))
+        & earlier
         & (F.col("b.StartDate") < F.col("a._end")),
     )
     return pairs.select(
         F.col("a.ProductAlternateKey").alias("ProductAlternateKey"),
-        F.col("a.ProductKey").alias("ProductKey_a"),
-        F.col("b.ProductKey").alias("ProductKey_b"),
+        F.least(F.col("a.ProductKey"), F.col("b.ProductKey")).alias("ProductKey_a"),
+        F.greatest(F.col("a.ProductKey"), F.col("b.ProductKey")).alias("ProductKey_b"),
     )
 
 

@@ -113,3 +113,31 @@ def test_current_version_rules(spark):
     for r in rows:
         counts[r[0]] += 1
     assert counts["B"] == 2
+
+
+def test_version_overlaps_random_against_brute_force(spark):
+    import random
+
+    rnd = random.Random(21)
+    rows = []
+    for k in range(60):
+        start = T(2018, 1, 1) + dt.timedelta(days=rnd.randint(0, 2000), seconds=rnd.randint(0, 5))
+        length = rnd.choice([None, 0, 1, 30, 200, 400, 900, 3000])
+        end = None if length is None else start + dt.timedelta(days=length)
+        rows.append((f"P{k % 7}", k, start, end))
+    # One product with many back-to-back versions that only touch.
+    t0 = T(2015, 1, 1)
+    for k in range(100, 140):
+        rows.append(("CHAIN", k, t0 + dt.timedelta(days=90 * (k - 100)), t0 + dt.timedelta(days=90 * (k - 99))))
+    df = spark.createDataFrame(rows, "ProductAlternateKey string, ProductKey bigint, StartDate timestamp_ntz, EndDate timestamp_ntz")
+    far = T(9999, 12, 31)
+    want = set()
+    for a in rows:
+        for b in rows:
+            if a[0] == b[0] and a[1] < b[1]:
+                ae, be = a[3] or far, b[3] or far
+                if a[2] < ae and b[2] < be and a[2] < be and b[2] < ae:
+                    want.add((a[0], a[1], b[1]))
+    for days in (30, 365):
+        got = [tuple(r) for r in checks.version_overlaps(df, bucket_days=days).collect()]
+        assert len(got) == len(set(got)) and set(got) == want
