@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import functions as F
-
 from dimflow.plans import load_jobs as L
 from dimflow.plans import product_jobs as P
 from dimflow.plans import sales_jobs as S
