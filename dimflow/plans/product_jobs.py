@@ -9,6 +9,8 @@ tests run them with DuckDB and compare.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -446,6 +448,25 @@ def null_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+VALIDATE_SOURCE_SCHEMA_SQL = (
+    "WITH wanted(table_name, given, column_name) AS (VALUES "
+    + ", ".join(
+        f"('{name}', '{SOURCE_FILES[name]}', '{column}')"
+        for name, spec in P.CLEAN_SPECS.items()
+        for column in dict.fromkeys(spec.columns)
+    )
+    + ") SELECT w.table_name, w.column_name, c.column_name IS NOT NULL AS found, "
+    "CASE WHEN c.data_type IS NULL THEN NULL WHEN c.data_type = 'BIGINT' THEN 'bigint' "
+    "WHEN c.data_type = 'INTEGER' THEN 'int' WHEN c.data_type = 'SMALLINT' THEN 'smallint' "
+    "WHEN c.data_type = 'VARCHAR' THEN 'string' WHEN c.data_type = 'BOOLEAN' THEN 'boolean' "
+    "WHEN c.data_type = 'DOUBLE' THEN 'double' WHEN c.data_type = 'FLOAT' THEN 'float' "
+    "WHEN c.data_type LIKE 'TIMESTAMP%' THEN 'timestamp_ntz' "
+    "ELSE lower(replace(c.data_type, ' ', '')) END AS spark_type "
+    "FROM wanted w LEFT JOIN information_schema.columns c "
+    "ON c.table_name = w.given AND c.column_name = w.column_name"
+)
+
+
 def validate_source_schema_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the three product tables and check each has every column its cleaning selects.
 
@@ -454,13 +475,18 @@ def validate_source_schema_job(spark: SparkSession, source_dir: str) -> DataFram
     """
     src = _source(spark, source_dir)
     wh = warehouse_for_run(spark, "validate-schema")
-    rows = []
-    for name, spec in P.CLEAN_SPECS.items():
+
+    def check(name: str) -> list[tuple]:
+        spec = P.CLEAN_SPECS[name]
         wh.write(src.table(name), "src", name)
         landed = wh.read("src", name)
         types = {f.name: f.dataType.simpleString() for f in landed.schema.fields}
-        for column in dict.fromkeys(spec.columns):
-            rows.append((name, column, column in types, types.get(column)))
+        found = [(name, column, column in types, types.get(column)) for column in dict.fromkeys(spec.columns)]
         if not spec.missing_columns(landed):
             wh.write(clean(landed, spec), "stg", name)
+        return found
+
+    # The three tables are independent: land and check them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(P.CLEAN_SPECS)) as pool:
+        rows = [row for found in pool.map(check, P.CLEAN_SPECS) for row in found]
     return spark.createDataFrame(rows, "table_name string, column_name string, found boolean, spark_type string")

@@ -74,6 +74,7 @@ JOBS_WITH_SQL = [
     (P.duplicate_dimension_keys_job, P.DUPLICATE_DIMENSION_KEYS_SQL),
     (P.fill_report_job, P.FILL_REPORT_SQL),
     (P.null_profile_job, P.NULL_PROFILE_SQL),
+    (P.validate_source_schema_job, P.VALIDATE_SOURCE_SCHEMA_SQL),
     (L.refresh_report_job, L.REFRESH_REPORT_SQL),
     (S.sales_shipped_late_by_territory_job, S.SALES_SHIPPED_LATE_BY_TERRITORY_SQL),
     (S.sales_by_product_line_month_job, S.SALES_BY_PRODUCT_LINE_MONTH_SQL),
