@@ -22,7 +22,9 @@ def local_session(
     switches joins to broadcast once a side is measured small, and splits
     skewed join partitions.  In local mode every task runs in the driver's
     JVM, so ``driver_memory`` is the executors' memory too (it applies when
-    this call starts the JVM).  The web UI stays off.
+    this call starts the JVM).  Streaming state lives in RocksDB, on disk,
+    so the dedupe's set of seen keys is not bounded by the heap.  The web UI
+    stays off.
     """
     return (
         SparkSession.builder.master(master)
@@ -33,6 +35,10 @@ def local_session(
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
