@@ -48,3 +48,14 @@ def test_failed_table_is_reported_and_raises(spark, sf_dir):
     assert [r.table for r in failed] == ["src_DimSalesTerritory"]
     # Every other table was still written.
     assert len([r for r in err.value.reports if r.status == "ok"]) == 8
+
+
+def test_command_line_refresh_and_export(spark, sf_dir, capsys):
+    from dimflow.__main__ import main
+
+    root = new_run_dir(spark, "cli")
+    assert main(["refresh", "--source", sf_dir, "--warehouse", root + "/wh"]) == 0
+    lines = capsys.readouterr().out.strip().splitlines()
+    assert len(lines) == 9 and all(line.split("\t")[3] == "ok" for line in lines)
+    assert main(["export", "--warehouse", root + "/wh", "--csv-root", root + "/csv", "--tables", "DimProductCategory"]) == 0
+    assert capsys.readouterr().out.strip() == "DimProductCategory\t5"
