@@ -113,4 +113,6 @@ def lookup_join(
     salted_fact = fact.withColumn(SALT, F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
     copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))).cast("array<int>")
     salted_lookup = lookup.withColumn(SALT, F.explode(copies))
-    return salted_fact.hint("shuffle_hash").join(salted_lookup, [key, SALT], how).drop(SALT)
+    # Sort-merge: both sides stream sorted and spill when needed, so no task
+    # holds a hash table of fact rows in memory.
+    return salted_fact.hint("merge").join(salted_lookup, [key, SALT], how).drop(SALT)

@@ -41,6 +41,6 @@ def test_lookup_join_splits_hot_keys_without_changing_results(spark):
         assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr), how
     salted = lookup_join(fact, lookup, "k", "inner", salts=4, hot=[1], broadcast_max_rows=0)
     plan = salted._jdf.queryExecution().executedPlan().toString()
-    assert "_salt" in plan and "BroadcastHashJoin" not in plan
+    assert "_salt" in plan and "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
     small = lookup_join(fact, lookup, "k", "inner")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in small and "BuildRight" in small
