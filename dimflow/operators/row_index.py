@@ -18,14 +18,28 @@ from pyspark.sql import functions as F
 from dimflow.session import stage
 
 _LOW_BITS = 33
+ROWS_PER_PARTITION = 5_000_000
+
+
+def range_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+    """One range partition per ``rows_per_partition`` rows (one counting pass).
+
+    An explicit range repartition is neither coalesced nor split by adaptive
+    execution, so its count must follow the table's size; never fewer than
+    the session's shuffle partitions, so a small table still uses all cores.
+    """
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(floor, -(-df.count() // rows_per_partition))
 
 
 def with_row_index(df: DataFrame, key: str, name: str = "row_index", partitions: int | None = None) -> DataFrame:
     """``df`` with a leading ``name`` column counting 0..n-1 by ascending ``key``.
 
-    ``key`` must be unique; ties would get an arbitrary order.
+    ``key`` must be unique; ties would get an arbitrary order.  Without
+    ``partitions`` the range partition count follows the row count
+    (:func:`range_partitions`).
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or range_partitions(df)
     ranged = (
         df.repartitionByRange(n, F.col(key).asc())
         .sortWithinPartitions(F.col(key).asc())

@@ -39,6 +39,17 @@ def test_row_index_is_gap_free_in_key_order(spark):
     assert got == list(enumerate(sorted(keys)))
 
 
+def test_row_index_partitions_follow_row_count(spark):
+    from dimflow.operators.row_index import range_partitions
+
+    df = spark.createDataFrame([(k, str(k)) for k in range(1000)], "k bigint, v string")
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert range_partitions(df, rows_per_partition=10_000) == floor
+    assert range_partitions(df, rows_per_partition=30) == max(floor, 34)
+    out = with_row_index(df, "k", partitions=range_partitions(df, rows_per_partition=30))
+    assert sorted((r.row_index, r.k) for r in out.collect()) == [(i, i) for i in range(1000)]
+
+
 def test_row_index_on_empty_input(spark):
     df = spark.createDataFrame([], "k bigint")
     assert with_row_index(df, "k").count() == 0
