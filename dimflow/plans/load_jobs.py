@@ -27,6 +27,7 @@ from dimflow.plans.refresh import (
     count_rows,
     export_landed,
     full_refresh,
+    landed_freshness,
     load_two_sinks,
     read_csv_export,
     refresh_steps,
@@ -68,6 +69,14 @@ def replicate_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def landed_table_freshness_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the allow-listed tables, then compare each one's last source change with its landing."""
+    src = _source(spark, source_dir)
+    wh = warehouse_for_run(spark, "freshness")
+    replicate(src, wh)
+    return landed_freshness(src, wh)
+
+
 def full_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land, clean and publish; return the published table read back."""
     wh = warehouse_for_run(spark, "full-refresh")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from dimflow.functions.clean import clean
 from dimflow.plans.product import CLEAN_SPECS, product_hierarchy
-from dimflow.sources.catalog import ALLOW_LIST, DEFAULT_SCHEMA
+from dimflow.sources.catalog import ALLOW_LIST, DEFAULT_SCHEMA, discover
 from dimflow.sources.csv_export import export_csv, read_csv
 from dimflow.sources.warehouse import Warehouse, WriteReport
 
@@ -121,6 +121,46 @@ def full_refresh(source, warehouse: Warehouse, allow_list: Sequence[str] = ALLOW
     return reports
 
 
+def landed_freshness(
+    source, warehouse: Warehouse, allow_list: Sequence[str] = ALLOW_LIST, schema: str = DEFAULT_SCHEMA
+) -> DataFrame:
+    """Per allow-listed source table, its last change against the landing of its raw copy.
+
+    ``source_modified`` is the catalog's ``modify_date``; ``landed_at`` is
+    when ``src_<name>`` was last committed.  ``status`` is ``missing`` when
+    no raw copy is committed, ``unknown`` when the catalog has no change
+    time, ``stale`` when the source changed after the copy landed (the next
+    refresh would bring new data), else ``current``;
+    ``lag_seconds`` is ``landed_at - source_modified``.  The catalog is read
+    as a DataFrame; only one commit time per allow-listed name comes from
+    the file system.  Both times are compared as wall-clock times in the
+    session time zone, so set that to the source database's zone.
+    """
+    spark = warehouse.spark
+    landed = [(name, warehouse.committed_at("src", name)) for name in allow_list]
+    commits = spark.createDataFrame(landed, "table_name string, landed_ms bigint").select(
+        "table_name", F.timestamp_millis("landed_ms").cast("timestamp_ntz").alias("landed_at")
+    )
+    found = discover(source.catalog(), allow_list, schema, columns=("modify_date",))
+    joined = found.join(F.broadcast(commits), "table_name", "left")
+    modified = F.col("modify_date").cast("timestamp_ntz")
+    status = (
+        F.when(F.col("landed_at").isNull(), F.lit("missing"))
+        .when(modified.isNull(), F.lit("unknown"))
+        .when(modified > F.col("landed_at"), F.lit("stale"))
+        .otherwise(F.lit("current"))
+    )
+    lag = F.unix_micros(F.col("landed_at").cast("timestamp")) - F.unix_micros(modified.cast("timestamp"))
+    return joined.select(
+        "schema_name",
+        "table_name",
+        modified.alias("source_modified"),
+        "landed_at",
+        (lag / F.lit(1_000_000)).cast("double").alias("lag_seconds"),
+        status.alias("status"),
+    )
+
+
 def reports_frame(spark, reports: Sequence[WriteReport]) -> DataFrame:
     """The run report as a small DataFrame (one row per written table)."""
     rows = [(r.table, r.layer, r.rows, r.status, r.error) for r in reports]

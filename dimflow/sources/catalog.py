@@ -36,16 +36,22 @@ CATALOG_FILE = "source_tables"
 DEFAULT_SCHEMA = "dbo"
 
 
-def discover(catalog: DataFrame, allow_list: Sequence[str] = ALLOW_LIST, schema: str | None = DEFAULT_SCHEMA) -> DataFrame:
+def discover(
+    catalog: DataFrame,
+    allow_list: Sequence[str] = ALLOW_LIST,
+    schema: str | None = DEFAULT_SCHEMA,
+    columns: Sequence[str] = (),
+) -> DataFrame:
     """Allow-listed tables present in the catalog, names compared exactly.
 
     With ``schema=None`` every schema is searched and a name present in
-    several schemas gives one row per schema.
+    several schemas gives one row per schema.  ``columns`` names further
+    catalog columns to keep (``modify_date``...).
     """
     rows = catalog.where(F.col("table_name").isin(list(allow_list)))
     if schema is not None:
         rows = rows.where(F.col("schema_name") == F.lit(schema))
-    return rows.select("object_id", "schema_name", "table_name")
+    return rows.select("object_id", "schema_name", "table_name", *columns)
 
 
 def slice_predicates(column: str, lower: int, upper: int, slices: int) -> list[str]:

@@ -93,6 +93,18 @@ class Warehouse:
     def exists(self, layer: str, name: str) -> bool:
         return path_exists(self.spark, self.path(layer, name) + "/_SUCCESS")
 
+    def committed_at(self, layer: str, name: str) -> int | None:
+        """When ``<layer>_<name>`` was last committed, in epoch milliseconds.
+
+        Read from the modification time of the table's ``_SUCCESS`` marker,
+        which the writing job creates at commit; ``None`` when the table has
+        no committed copy.
+        """
+        hpath, fs = _hadoop_path(self.spark, self.path(layer, name) + "/_SUCCESS")
+        if not fs.exists(hpath):
+            return None
+        return int(fs.getFileStatus(hpath).getModificationTime())
+
     def tables(self) -> list[str]:
         """Committed layer tables, by table name."""
         return [n for n in list_folders(self.spark, self.root) if path_exists(self.spark, f"{self.root}/{n}/_SUCCESS")]

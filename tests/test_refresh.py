@@ -59,3 +59,40 @@ def test_command_line_refresh_and_export(spark, sf_dir, capsys):
     assert len(lines) == 9 and all(line.split("\t")[3] == "ok" for line in lines)
     assert main(["export", "--warehouse", root + "/wh", "--csv-root", root + "/csv", "--tables", "DimProductCategory"]) == 0
     assert capsys.readouterr().out.strip() == "DimProductCategory\t5"
+
+
+def test_landed_freshness_flags_stale_missing_and_unknown(spark, sf_dir):
+    import datetime as dt
+
+    from dimflow.plans.refresh import landed_freshness
+
+    # A made-up catalog: change times chosen to land before and after the copy.
+    past, future = dt.datetime(2000, 1, 1), dt.datetime(2999, 1, 1)
+    rows = [
+        (1, "dbo", "DimProduct", past),
+        (2, "dbo", "DimSalesTerritory", future),
+        (3, "dbo", "DimProductCategory", past),
+        (4, "dbo", "DimProductSubcategory", None),
+        (5, "archive", "DimProduct", future),
+        (6, "dbo", "NotAllowListed", past),
+    ]
+    catalog = spark.createDataFrame(rows, "object_id bigint, schema_name string, table_name string, modify_date timestamp_ntz")
+
+    class MadeUpCatalog(FileSource):
+        def catalog(self):
+            return catalog
+
+    src = MadeUpCatalog(spark, sf_dir)
+    wh = Warehouse(spark, new_run_dir(spark, "freshness"))
+    for name in ("DimProduct", "DimSalesTerritory", "DimProductSubcategory"):
+        wh.write(src.table(name), "src", name)
+    got = {r.table_name: r for r in landed_freshness(src, wh).collect()}
+    assert {n: r.status for n, r in got.items()} == {
+        "DimProduct": "current",
+        "DimSalesTerritory": "stale",
+        "DimProductCategory": "missing",
+        "DimProductSubcategory": "unknown",
+    }
+    assert got["DimProduct"].lag_seconds > 0 > got["DimSalesTerritory"].lag_seconds
+    assert got["DimProductCategory"].landed_at is None and got["DimProductCategory"].lag_seconds is None
+    assert all(r.schema_name == "dbo" for r in got.values())
