@@ -2,9 +2,10 @@
 
 A sales order line may come as exact copies and as restated revisions.  These
 operators pick one row per line or per line revision.  All of them shuffle on
-the line key only; an order line has a handful of rows at most, so no key can
-be hot, and partial aggregation or a partial group limit runs before the
-shuffle to drop copies early.
+the line key only, after a map-side step that drops copies: a partial group
+limit (at most one row per key leaves each task) or a partial aggregation.
+So even a line whose copies made up a third of the table would reach the
+shuffle as one row per map task, not as a third of the rows in one task.
 """
 
 from __future__ import annotations
