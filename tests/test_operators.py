@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from dimflow.operators.merge import create_upsert_table, merge_upsert, read_upsert_table
-from dimflow.operators.revisions import LINE_KEY, latest_revision
+from dimflow.operators.revisions import LINE_KEY, latest_per_key, latest_revision
 from dimflow.operators.row_index import with_row_index
 from dimflow.sources.incremental import WatermarkStore, extract_increment, read_landed
 
@@ -95,3 +95,21 @@ def test_latest_revision_ties_are_copies(spark):
     rows = _rows(200, seed=5)
     df = spark.createDataFrame(rows, SCHEMA)
     assert latest_revision(df).groupBy(*LINE_KEY).count().where("count > 1").count() == 0
+
+
+def test_upsert_table_reduces_copies_before_bucketing(spark, scratch):
+    from dimflow.operators.merge import upsert_layout
+
+    rows = _rows()
+    # One line repeated many times: its copies must not reach one bucket task.
+    rows += [rows[0]] * 500
+    df = spark.createDataFrame(rows, SCHEMA)
+    plan = upsert_layout(df, LINE_KEY, order(), 7)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    path = scratch + "/hot"
+    create_upsert_table(df, path, LINE_KEY, order(), buckets=7)
+    # Rows tied on revision and change time may pick either amount, so compare the ordering columns.
+    cols = [*LINE_KEY, "RevisionNumber", "ModifiedDate"]
+    got = read_upsert_table(spark, path).select(*cols).collect()
+    want = latest_per_key(df, LINE_KEY, order()).select(*cols).collect()
+    assert len(got) == len({r[:2] for r in got}) and sorted(got) == sorted(want)
