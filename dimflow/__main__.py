@@ -5,6 +5,8 @@ Commands:
 * ``refresh``  - land the allow-listed source tables, clean the product tables and publish the
   flattened hierarchy; prints one line per written table and exits non-zero if any failed.
 * ``export``   - export landed tables as CSV folders (``<csv-root>/public/<name>``).
+* ``freshness`` - per allow-listed source table, its last change in the source catalog against
+  the landing of its raw copy; exits 2 if any table is stale or missing.
 
 The source folder holds one ``<table>.parquet`` extract per source table plus the
 ``source_tables`` catalog.  Run it with ``spark-submit`` on a cluster, or with ``python -m``
@@ -18,7 +20,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from dimflow.plans.refresh import RefreshFailed, export_landed, full_refresh
+from dimflow.plans.refresh import RefreshFailed, export_landed, full_refresh, landed_freshness
 from dimflow.sources.catalog import ALLOW_LIST, DEFAULT_SCHEMA, FileSource
 from dimflow.sources.warehouse import Warehouse
 
@@ -31,6 +33,11 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--warehouse", required=True, help="folder (any Hadoop path) for the src/stg/prd layer tables")
     refresh.add_argument("--schema", default=DEFAULT_SCHEMA, help="source schema to discover tables in")
     refresh.add_argument("--tables", nargs="*", default=list(ALLOW_LIST), help="allow-listed source table names")
+    fresh = sub.add_parser("freshness", help="compare landed copies with the source catalog's change times")
+    fresh.add_argument("--source", required=True, help="folder of source extracts and the source_tables catalog")
+    fresh.add_argument("--warehouse", required=True)
+    fresh.add_argument("--schema", default=DEFAULT_SCHEMA)
+    fresh.add_argument("--tables", nargs="*", default=list(ALLOW_LIST))
     export = sub.add_parser("export", help="export landed tables as CSV folders")
     export.add_argument("--warehouse", required=True)
     export.add_argument("--csv-root", required=True, help="root of the CSV export, e.g. an object-store path")
@@ -52,6 +59,13 @@ def main(argv: list[str] | None = None) -> int:
         for r in reports:
             print(f"{r.table}\t{r.layer}\t{r.rows}\t{r.status}\t{r.error or ''}")
         return status
+    if args.command == "freshness":
+        report = landed_freshness(FileSource(spark, args.source), Warehouse(spark, args.warehouse), args.tables, args.schema)
+        # One row per allow-listed table.
+        lines = report.orderBy("schema_name", "table_name").collect()
+        for r in lines:
+            print(f"{r.schema_name}\t{r.table_name}\t{r.source_modified}\t{r.landed_at}\t{r.lag_seconds}\t{r.status}")
+        return 2 if any(r.status in ("stale", "missing") for r in lines) else 0
     rows = export_landed(Warehouse(spark, args.warehouse), args.csv_root, args.tables)
     for name, n in rows.items():
         print(f"{name}\t{n}")

@@ -59,6 +59,10 @@ def test_command_line_refresh_and_export(spark, sf_dir, capsys):
     assert len(lines) == 9 and all(line.split("\t")[3] == "ok" for line in lines)
     assert main(["export", "--warehouse", root + "/wh", "--csv-root", root + "/csv", "--tables", "DimProductCategory"]) == 0
     assert capsys.readouterr().out.strip() == "DimProductCategory\t5"
+    assert main(["freshness", "--source", sf_dir, "--warehouse", root + "/wh"]) == 0
+    lines = capsys.readouterr().out.strip().splitlines()
+    assert len(lines) == 5 and all(line.split("\t")[5] == "current" for line in lines)
+    assert main(["freshness", "--source", sf_dir, "--warehouse", root + "/empty"]) == 2
 
 
 def test_landed_freshness_flags_stale_missing_and_unknown(spark, sf_dir):
