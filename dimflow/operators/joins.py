@@ -74,6 +74,20 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
 
 
 BROADCAST_MAX_ROWS = 1_000_000
+ROWS_PER_TASK = 5_000_000
+
+
+def hot_key_salts(df: DataFrame, key: str, hot: Sequence, rows_per_task: int = ROWS_PER_TASK, min_salts: int = 2) -> dict:
+    """How many pieces each hot key is split into: one per ``rows_per_task`` of its rows.
+
+    One aggregation over the rows of the hot keys only (the ``isin`` filter
+    reaches the scan); one row per hot key comes back, so the result on the
+    driver is as small as the hot-key list.  A key holding a third of a
+    100 TB table is split into as many tasks as its size needs, not into a
+    fixed number of very large ones.
+    """
+    counts = df.where(F.col(key).isin(list(hot))).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).collect()
+    return {r[0]: max(min_salts, -(-r["_n"] // rows_per_task)) for r in counts}
 
 
 def lookup_join(
@@ -81,10 +95,11 @@ def lookup_join(
     lookup: DataFrame,
     key: str,
     how: str = "inner",
-    salts: int = 16,
+    salts: int | None = None,
     hot: list | None = None,
     hot_from: DataFrame | None = None,
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Join fact rows to a lookup on ``key`` without letting a hot key land on one task.
 
@@ -92,27 +107,32 @@ def lookup_join(
     ``broadcast_max_rows`` it is broadcast: every task joins its own fact
     rows locally and skew cannot arise.  Beyond that bound the join
     shuffles, and keys that may hold 1% or more of the fact rows (``hot``,
-    found in ``hot_from``, default the fact itself) are split over ``salts``
-    partitions: their fact rows get a salt from a hash of the whole row
-    (stable if a task is rerun) and their lookup rows are repeated once per
-    salt, while all other rows carry salt 0.  Each fact row still meets
-    exactly the lookup rows of its key, so inner, left, semi and anti joins
-    keep their meaning.  A streaming input is joined per micro-batch.
+    found in ``hot_from``, default the fact itself) are split into pieces:
+    ``salts`` pieces each when given, else one piece per ``rows_per_task``
+    of the key's rows (:func:`hot_key_salts`).  A hot key's fact rows get a
+    salt from a hash of the whole row (stable if a task is rerun) and its
+    lookup rows are repeated once per piece, while all other rows carry
+    salt 0.  Each fact row still meets exactly the lookup rows of its key,
+    so inner, left, semi and anti joins keep their meaning.  A streaming
+    input is joined per micro-batch.
     """
     if fact.isStreaming:
         # Each micro-batch is joined on its own, so its size bounds any skew.
         return fact.join(lookup, key, how)
     if lookup.count() <= broadcast_max_rows:
         return fact.join(F.broadcast(lookup), key, how)
+    source = fact if hot_from is None else hot_from
     if hot is None:
-        hot = hot_keys(fact if hot_from is None else hot_from, key)
-    if not hot:
+        hot = hot_keys(source, key)
+    pieces = {k: salts for k in hot} if salts is not None else (hot_key_salts(source, key, hot, rows_per_task) if hot else {})
+    if not pieces:
         return fact.join(lookup, key, how)
-    is_hot = F.col(key).isin(hot)
+    key_type = fact.schema[key].dataType
+    per_key = F.create_map(*[c for k, n in pieces.items() for c in (F.lit(k).cast(key_type), F.lit(n))])
+    n_pieces = F.when(F.col(key).isNull(), F.lit(1)).otherwise(F.coalesce(F.element_at(per_key, F.col(key)), F.lit(1)))
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns])
-    salted_fact = fact.withColumn(SALT, F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
-    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))).cast("array<int>")
-    salted_lookup = lookup.withColumn(SALT, F.explode(copies))
+    salted_fact = fact.withColumn(SALT, F.pmod(row_hash, n_pieces.cast("long")).cast("int"))
+    salted_lookup = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), n_pieces - F.lit(1)).cast("array<int>")))
     # Sort-merge: both sides stream sorted and spill when needed, so no task
     # holds a hash table of fact rows in memory.
     return salted_fact.hint("merge").join(salted_lookup, [key, SALT], how).drop(SALT)

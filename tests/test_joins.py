@@ -44,3 +44,21 @@ def test_lookup_join_splits_hot_keys_without_changing_results(spark):
     assert "_salt" in plan and "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
     small = lookup_join(fact, lookup, "k", "inner")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in small and "BuildRight" in small
+
+
+def test_hot_key_pieces_follow_the_key_size(spark):
+    from dimflow.operators.joins import hot_key_salts, lookup_join
+
+    # Key 1 holds 600 rows, key 2 forty, key 3 one; NULL keys match nothing.
+    fact_rows = [(1, i) for i in range(600)] + [(2, i) for i in range(40)] + [(3, 0), (None, 5)]
+    fact = spark.createDataFrame(fact_rows, "k bigint, v int")
+    lookup = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three"), (None, "null")], "k bigint, name string")
+    assert hot_key_salts(fact, "k", [1, 2], rows_per_task=100) == {1: 6, 2: 2}
+    for how in ("inner", "left", "left_anti", "left_semi"):
+        # A zero row bound forces the shuffle path; hot keys are found by the frequent-items pass.
+        sized = lookup_join(fact, lookup, "k", how, broadcast_max_rows=0, rows_per_task=100)
+        plain = fact.join(lookup, "k", how)
+        assert sorted(map(tuple, sized.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr), how
+    sized = lookup_join(fact, lookup, "k", "inner", broadcast_max_rows=0, rows_per_task=100)
+    plan = sized._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan and "SortMergeJoin" in plan
