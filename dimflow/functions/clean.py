@@ -36,13 +36,15 @@ def fill_value(column: Column, data_type: DataType, default: object) -> Column:
     """``column`` with NULL (and NaN for floating types) replaced by ``default``.
 
     The default is cast to the column's type with ``try_cast``; a default that
-    cannot be cast (say ``'N/A'`` for a timestamp) yields NULL, so the column
-    keeps its NULLs and its type instead of failing the job.
+    cannot be cast (say ``'N/A'`` for a timestamp) leaves the column exactly
+    as it is - NULLs, NaNs and type - instead of failing the job.  The
+    castability test is a constant that Catalyst folds away.
     """
     value = F.lit(default).try_cast(data_type)
+    filled = column
     if isinstance(data_type, (DoubleType, FloatType)):
-        column = F.nanvl(column, F.lit(None).cast(data_type))
-    return F.coalesce(column, value)
+        filled = F.nanvl(column, F.lit(None).cast(data_type))
+    return F.when(value.isNull(), column).otherwise(F.coalesce(filled, value))
 
 
 def fill_nulls(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
