@@ -1,7 +1,7 @@
 """Data checks: profiles, key checks, broken references and version rules.
 
 Every check is one or two scans with aggregation or an anti/semi join; none
-collects rows.  Reference checks reduce the dimension to a distinct key set
+collects rows.  Referential checks reduce the dimension to a distinct key set
 first, so a repeated lookup key can never multiply fact rows, and join fact
 rows through :func:`~dimflow.operators.joins.lookup_join`, so a product that
 holds a large share of the sales is spread over many tasks.
