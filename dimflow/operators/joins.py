@@ -113,8 +113,11 @@ def lookup_join(
     salt from a hash of the whole row (stable if a task is rerun) and its
     lookup rows are repeated once per piece, while all other rows carry
     salt 0.  Each fact row still meets exactly the lookup rows of its key,
-    so inner, left, semi and anti joins keep their meaning.  A streaming
-    input is joined per micro-batch.
+    so inner, left, semi and anti joins keep their meaning.  Keys under the
+    1% share are not salted; the join stays a sort-merge join, so adaptive
+    execution's skew-join rule still splits any of their partitions that
+    turn out oversized (it handles the fact side of all four join types).
+    A streaming input is joined per micro-batch.
     """
     if fact.isStreaming:
         # Each micro-batch is joined on its own, so its size bounds any skew.
