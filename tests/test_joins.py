@@ -62,3 +62,16 @@ def test_hot_key_pieces_follow_the_key_size(spark):
     sized = lookup_join(fact, lookup, "k", "inner", broadcast_max_rows=0, rows_per_task=100)
     plan = sized._jdf.queryExecution().executedPlan().toString()
     assert "_salt" in plan and "SortMergeJoin" in plan
+
+
+def test_hot_string_keys_are_split(spark):
+    from dimflow.operators.joins import lookup_join
+
+    # Text keys, one of them hot; the empty string is a value, NULL matches nothing.
+    fact_rows = [("a", i) for i in range(200)] + [("", 1), ("b", 2), (None, 3)]
+    fact = spark.createDataFrame(fact_rows, "k string, v int")
+    lookup = spark.createDataFrame([("a", 1), ("", 2), (None, 3)], "k string, w int")
+    for how in ("inner", "left", "left_anti"):
+        split = lookup_join(fact, lookup, "k", how, broadcast_max_rows=0, rows_per_task=30)
+        plain = fact.join(lookup, "k", how)
+        assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr), how
