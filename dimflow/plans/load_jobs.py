@@ -231,7 +231,11 @@ def source_query_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def partitioned_table_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The sales table read as eight slices on ProductKey, bounds from its key range."""
+    """The sales table read in parallel, with ProductKey slice bounds taken from its key range.
+
+    A database source reads eight range slices, one query each; a file
+    source reads the table once, split by file and row group.
+    """
     src = _source(spark, source_dir)
     lo, hi = src.table("FactInternetSales").agg(F.min("ProductKey"), F.max("ProductKey")).first()
     return src.read_sliced("FactInternetSales", "ProductKey", int(lo or 0), int(hi or 0), 8)

@@ -118,18 +118,18 @@ class FileSource:
         return self.table(name).where(condition).select(*columns)
 
     def read_sliced(self, name: str, column: str, lower: int, upper: int, slices: int) -> DataFrame:
-        """The whole table read as ``slices`` range scans of ``column``.
-
-        Each slice is its own scan with its range pushed into the Parquet
-        reader, so row groups outside it are skipped by their statistics; the
-        slices together return every row exactly once, NULLs and rows outside
-        the bounds included.
+        """The whole table, read in parallel: one scan split by file and row group.
+
+        Slicing on a column is how a database table is read in parallel
+        (:meth:`JdbcSource.read_sliced`).  A Parquet table is already read
+        in parallel pieces, and range scans of a column would decode the
+        table once per slice unless the files happened to be sorted by it,
+        so the bounds and slice count are accepted for the shared surface
+        and the table is scanned once.  Every row is returned exactly once.
         """
-        parts = [self.table(name).where(p) for p in slice_predicates(column, lower, upper, slices)]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        if slices < 1:
+            raise ValueError("slices must be at least 1")
+        return self.table(name)
 
 
 class JdbcSource:

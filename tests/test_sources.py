@@ -52,6 +52,9 @@ def test_sliced_scan_returns_whole_table(spark, sf_dir):
         sliced = src.read_sliced("FactInternetSales", column, 100, 200, 5)
         assert sliced.count() == whole.count()
         assert sliced.exceptAll(whole).count() == 0 and whole.exceptAll(sliced).count() == 0
+    # A file table is scanned once, not once per slice.
+    plan = src.read_sliced("FactInternetSales", "ProductKey", 100, 200, 5)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Union" not in plan
 
 
 def test_query_pushes_filter_and_prunes_columns(spark, sf_dir):
