@@ -89,10 +89,9 @@ def test_source_query_prunes_columns(spark, sf_dir):
     assert "ProductKey:bigint" not in plan
 
 
-def test_sliced_scan_pushes_each_range(spark, sf_dir):
+def test_sliced_scan_reads_a_file_table_once(spark, sf_dir):
     plan = _plan(L.partitioned_table_scan_job(spark, sf_dir))
-    assert plan.count("FileScan parquet") == 8
-    assert "GreaterThanOrEqual(ProductKey" in plan and "IsNull(ProductKey)" in plan
+    assert plan.count("FileScan parquet") == 1 and "Union" not in plan
 
 
 PURE_JOBS = [
