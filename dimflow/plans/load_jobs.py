@@ -218,11 +218,29 @@ WHERE CustomerKey IN (SELECT DISTINCT CustomerKey FROM fact_internet_sales WHERE
 """
 
 
+def smallest_keys(df: DataFrame, column: str, n: int) -> list:
+    """The ``n`` smallest distinct non-NULL values of ``column``, one ``min`` pass each.
+
+    Each pass reads one column with a partial aggregate (one row per task),
+    so no set of distinct keys is ever shuffled; for a small ``n`` this is
+    far lighter than ``distinct().orderBy().limit(n)`` on a large table.
+    """
+    keys: list = []
+    for _ in range(n):
+        rows = df.select(column).where(F.col(column).isNotNull())
+        if keys:
+            rows = rows.where(F.col(column) > F.lit(keys[-1]))
+        low = rows.agg(F.min(column)).first()[0]
+        if low is None:
+            break
+        keys.append(low)
+    return keys
+
+
 def source_query_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales lines of the two smallest customer keys, filtered and projected by the scan."""
     src = _source(spark, source_dir)
-    keys = [r[0] for r in src.table("FactInternetSales").select("CustomerKey").where(F.col("CustomerKey").isNotNull())
-            .distinct().orderBy("CustomerKey").limit(2).collect()]
+    keys = smallest_keys(src.table("FactInternetSales"), "CustomerKey", 2)
     return src.query(
         "FactInternetSales",
         ["SalesOrderNumber", "SalesOrderLineNumber", "RevisionNumber", "SalesAmount"],

@@ -123,3 +123,12 @@ def test_jdbc_warehouse_names_follow_the_layer_rule(spark):
     assert wh.qualified("stg", "DimProduct") == "public.stg_DimProduct"
     with pytest.raises(ValueError):
         wh.qualified("tmp", "DimProduct")
+
+
+def test_smallest_keys_skip_repeats_and_nulls(spark):
+    from dimflow.plans.load_jobs import smallest_keys
+
+    df = spark.createDataFrame([(None,), (5,), (3,), (3,), (9,), (None,)], "k bigint")
+    assert smallest_keys(df, "k", 2) == [3, 5]
+    assert smallest_keys(df, "k", 5) == [3, 5, 9]
+    assert smallest_keys(df.where("k IS NULL"), "k", 2) == []
