@@ -33,7 +33,7 @@ def word_count(text: Column) -> Column:
 def letter_share(text: Column) -> Column:
     """A cheap quality weight in [0.05, 1]: the share of characters that are not ASCII marks or digits."""
     marks = "!\"#$%&'()*+,-./:;<=>?@[]^_`{|}~0123456789"
-    kept = F.length(F.translate(text, marks, "")) / F.length(text)
+    kept = F.try_divide(F.length(F.translate(text, marks, "")), F.length(text))
     return F.greatest(F.coalesce(kept, F.lit(0.0)), F.lit(0.05))
 
 
