@@ -10,6 +10,9 @@ about 170 and one row describes a range.
 Ranges settle step by step, with less text each time.  A bucket with one range
 repeats nothing.  Ranges that are equal as a whole repeat everywhere.  Only ranges at
 the edge of a repeated passage are left; their text is sorted one bucket at a time.
+There, suffixes that agree in their first bytes are told apart by ranks prepared
+for a difference cover: a sample of positions such that any two suffixes reach
+sampled positions after the same few bytes.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from dimflow.session import stage
 LENGTH = 400
 GRAM = 64
 WIDTH = LENGTH - GRAM + 1
+#: Any two positions, moved by the same number of steps under ``PERIOD``, fall on these remainders.
+COVER, PERIOD = (0, 1, 3), 7
 #: Buckets with more distinct ranges than this are sorted by all tasks together.
 LARGE_BUCKET = 8192
 
@@ -84,6 +89,58 @@ def _repeats(values: np.ndarray) -> np.ndarray:
     return again[np.minimum(at, len(again) - 1)] == values
 
 
+def _words(raw: bytes) -> np.ndarray:
+    """The eight bytes at each position as one number; those at the end are filled with zeros."""
+    padded, found = raw + bytes(15), np.empty(len(raw) + 7, np.uint64)
+    for k in range(8):
+        found[k::8] = np.frombuffer(padded, "<u8", count=len(found[k::8]), offset=k)
+    return found[: len(raw)]
+
+
+def _rank(values: np.ndarray) -> np.ndarray:
+    return np.unique(values, return_inverse=True)[1].astype(np.uint64)
+
+
+def cover_ranks(words: np.ndarray) -> np.ndarray:
+    """For each sampled position, the rank of the ``LENGTH - PERIOD - 1`` bytes from there; 0 elsewhere.
+
+    A sampled position stays one when moved by ``PERIOD``, so ranks of strings
+    of twice the length follow from pairs of ranks.
+    """
+    first = [words[d::PERIOD] & np.uint64(2**56 - 1) for d in COVER]
+    cuts = np.cumsum([len(f) for f in first])[:-1]
+    by_size = {1: np.split(_rank(np.concatenate(first)), cuts)}
+
+    def joined(a: list[np.ndarray], b: list[np.ndarray], step: int) -> list[np.ndarray]:
+        pairs = [(x << np.uint64(32)) | np.append(y[step:], np.zeros(min(step, len(y)), np.uint64)) for x, y in zip(a, b)]
+        return np.split(_rank(np.concatenate(pairs)), cuts)
+
+    periods, size = (LENGTH - 8) // PERIOD, 1
+    while 2 * size <= periods:
+        by_size[2 * size] = joined(by_size[size], by_size[size], size)
+        size *= 2
+    whole, reach = by_size[size], size
+    while reach < periods:
+        size = 1 << ((periods - reach).bit_length() - 1)
+        whole, reach = joined(whole, by_size[size], reach), reach + size
+    found = np.zeros(len(words), np.uint64)
+    for d, ranks in zip(COVER, whole):
+        found[d::PERIOD] = ranks
+    return found
+
+
+def repeated_suffixes(raw: bytes, at: np.ndarray) -> np.ndarray:
+    """Which of the suffixes at these positions agree with another of them in ``LENGTH`` bytes."""
+    words = _words(raw)
+    ranks = cover_ranks(words)
+    ends = _rank((_rank(words[at]) << np.uint64(32)) | _rank(words[at + LENGTH - 8]))
+    again = np.zeros(len(at), bool)
+    for step in range(PERIOD):  # suffixes that reach the cover after as many bytes compare by what follows there
+        mine = np.flatnonzero(np.isin((at + step) % PERIOD, COVER))
+        again[mine] |= _repeats((ends[mine] << np.uint64(32)) | ranks[at[mine] + step])
+    return again
+
+
 def _ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per text: its ranges of suffixes with bucket and name, and, without a bucket, what repeats inside the text."""
     for batch in batches:
@@ -125,23 +182,21 @@ def _contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, names=["key", "doc_id", "start", "settled", "large", "context"])
 
 
-def _suffixes(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, position within the row's range, and name of every suffix of some contexts."""
-    texts = table.column("context").to_pylist()
+def _suffixes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, position within the row's range, and position in the joined texts of every suffix of some contexts."""
     size = np.array([len(t) - LENGTH + 1 for t in texts], np.int64)
-    found = names(b"".join(texts))[1]
     first = np.cumsum(size + LENGTH - 1) - (size + LENGTH - 1)
-    row = np.repeat(np.arange(len(texts)), np.maximum(size, 0))
-    at = np.arange(len(row)) - np.repeat(np.cumsum(np.maximum(size, 0)) - np.maximum(size, 0), np.maximum(size, 0))
-    return row, at, found[first[row] + at]
+    row = np.repeat(np.arange(len(texts)), size)
+    at = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
+    return row, at, first[row] + at
 
 
 def _sort_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of whole buckets; out come the runs that repeat in ranges not yet settled."""
     for table in runs(batches):
-        row, at, name = _suffixes(table)
-        key = table.column("key").to_numpy().view(np.uint64)
-        again = _repeats(_mix(name, key[row])) & ~np.asarray(table.column("settled").to_numpy(), bool)[row]
+        texts = table.column("context").to_pylist()
+        row, at, place = _suffixes(texts)
+        again = repeated_suffixes(b"".join(texts), place) & ~np.asarray(table.column("settled").to_numpy(), bool)[row]
         row, at = row[again], at[again]
         if not len(row):
             continue
@@ -157,7 +212,9 @@ def _list_suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for i in range(0, batch.num_rows, 500):
             part = batch.slice(i, 500)
-            row, at, name = _suffixes(part)
+            texts = part.column("context").to_pylist()
+            row, at, place = _suffixes(texts)
+            name = names(b"".join(texts))[1][place]
             columns = [part.column(k).to_numpy(zero_copy_only=False)[row] for k in range(4)]
             columns[2] = (columns[2] + at).astype(np.int32)
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, name.view(np.int64))], names=["key", "doc_id", "start", "settled", "name"])

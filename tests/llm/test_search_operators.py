@@ -100,6 +100,16 @@ def test_repeated_passages_match_a_full_comparison(spark, monkeypatch, large):
     assert cut[52].text == texts[52] and cut[50].text is None and cut[54].n_chars == len(cut[54].text)
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_cover_ranks_find_the_same_repeats_as_a_full_comparison(seed):
+    r = random.Random(seed)
+    part = bytes(r.choices(b"ab", k=900))
+    raw = part[: 500 + seed] + bytes(r.choices(b"ab", k=r.randrange(30))) + part[100:] + b"a" * 450
+    at = np.array(sorted(r.sample(range(len(raw) - 399), 700)))
+    seen = Counter(raw[i : i + 400] for i in at)
+    assert repeated_text.repeated_suffixes(raw, at).tolist() == [seen[raw[i : i + 400]] > 1 for i in at]
+
+
 def test_repeated_passages_of_nothing(spark):
     assert repeated_text.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
