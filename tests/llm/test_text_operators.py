@@ -115,7 +115,7 @@ def test_order_matters_to_fingerprints(spark):
     a, b = prose(7, 200), prose(8, 200)
     rows = spark.createDataFrame([(1, f"{a} {b}"), (2, f"{b} {a}"), (3, f"{a} {b} end")], "k long, text string")
     p = {r.k: r.fingerprint for r in edit_fingerprint.fingerprints(rows, ["k"]).collect()}
-    alike = lambda x, y: np.mean(np.array(p[x]) == np.array(p[y]))
+    alike = lambda x, y: len(set(p[x]) & set(p[y])) / edit_fingerprint.BINS
     assert alike(1, 3) > 0.9 and 0.2 < alike(1, 2) < 0.8
 
 
