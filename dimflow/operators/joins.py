@@ -29,7 +29,8 @@ def join_on(
     """Join on equal key columns, suffixing shared non-key names.
 
     Output columns: the left side's in order (keys included once), then the
-    right side's non-key columns in order.
+    right side's non-key columns in order.  In right and full joins, rows found
+    only on the right keep their keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
     shared = (set(left.columns) & set(right.columns)) - set(keys)
@@ -37,7 +38,9 @@ def join_on(
     right_named = right.withColumnsRenamed({c: c + suffixes[1] for c in shared})
     cond = [left_named[k] == right_named[k] for k in keys]
     joined = left_named.join(right_named, cond, how)
-    columns = [left_named[c] for c in left_named.columns]
+    one_sided = how.lower().replace("_", "") in ("right", "rightouter", "outer", "full", "fullouter")
+    key_column = lambda c: F.coalesce(left_named[c], right_named[c]).alias(c) if one_sided else left_named[c]
+    columns = [key_column(c) if c in keys else left_named[c] for c in left_named.columns]
     columns += [right_named[c] for c in right_named.columns if c not in keys]
     return joined.select(*columns)
 
@@ -74,9 +77,20 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
 
 
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 256 * 2**20
 ROWS_PER_TASK = 5_000_000
 
 
+def rows_and_bytes(df: DataFrame) -> tuple[int, int]:
+    """Row count and approximate size in memory, from one pass: 16 bytes per value, and the length of texts."""
+    wide = [f.name for f in df.schema.fields if f.dataType.typeName() in ("string", "binary", "array", "map", "struct")]
+    size = F.lit(16 * len(df.columns))
+    for c in wide:
+        size = size + F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0))
+    rows, total = df.agg(F.count(F.lit(1)), F.sum(size.cast("long"))).first()
+    return rows, total or 0
+
+
 def hot_key_salts(df: DataFrame, key: str, hot: Sequence, rows_per_task: int = ROWS_PER_TASK, min_salts: int = 2) -> dict:
     """How many pieces each hot key is split into: one per ``rows_per_task`` of its rows.
 
@@ -99,12 +113,13 @@ def lookup_join(
     hot: list | None = None,
     hot_from: DataFrame | None = None,
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    broadcast_max_bytes: int = BROADCAST_MAX_BYTES,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Join fact rows to a lookup on ``key`` without letting a hot key land on one task.
 
-    The lookup's rows are counted first (one pass over a dimension).  Up to
-    ``broadcast_max_rows`` it is broadcast: every task joins its own fact
+    The lookup's rows and bytes are counted first (one pass over a dimension).  Up
+    to ``broadcast_max_rows`` and ``broadcast_max_bytes`` it is broadcast: every task joins its own fact
     rows locally and skew cannot arise.  Beyond that bound the join
     shuffles, and keys that may hold 1% or more of the fact rows (``hot``,
     found in ``hot_from``, default the fact itself) are split into pieces:
@@ -122,7 +137,8 @@ def lookup_join(
     if fact.isStreaming:
         # Each micro-batch is joined on its own, so its size bounds any skew.
         return fact.join(lookup, key, how)
-    if lookup.count() <= broadcast_max_rows:
+    rows, size = rows_and_bytes(lookup)
+    if rows <= broadcast_max_rows and size <= broadcast_max_bytes:
         return fact.join(F.broadcast(lookup), key, how)
     source = fact if hot_from is None else hot_from
     if hot is None:

@@ -41,12 +41,13 @@ class RefreshFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Step:
-    """One table write of the refresh."""
+    """One table write of the refresh; ``needs`` are the tables that it reads."""
 
     stage: int
     layer: str
     name: str
     run: Callable[[], WriteReport]
+    needs: tuple[str, ...] = ()
 
 
 def _guard(layer: str, name: str, fn: Callable[[], WriteReport]) -> Callable[[], WriteReport]:
@@ -71,7 +72,7 @@ def clean_steps(warehouse: Warehouse) -> list[Step]:
         landed = warehouse.read("src", name)
         return warehouse.write(clean(landed, CLEAN_SPECS[name]), "stg", name)
 
-    return [Step(2, "stg", name, _guard("stg", name, lambda n=name: stage(n))) for name in CLEAN_SPECS]
+    return [Step(2, "stg", name, _guard("stg", name, lambda n=name: stage(n)), (f"src_{name}",)) for name in CLEAN_SPECS]
 
 
 def publish_steps(warehouse: Warehouse) -> list[Step]:
@@ -83,7 +84,7 @@ def publish_steps(warehouse: Warehouse) -> list[Step]:
         )
         return warehouse.write(hierarchy, "prd", PUBLISHED_NAME)
 
-    return [Step(3, "prd", PUBLISHED_NAME, _guard("prd", PUBLISHED_NAME, publish))]
+    return [Step(3, "prd", PUBLISHED_NAME, _guard("prd", PUBLISHED_NAME, publish), tuple(f"stg_{name}" for name in CLEAN_SPECS))]
 
 
 def refresh_steps(source, warehouse: Warehouse, allow_list: Sequence[str] = ALLOW_LIST, schema: str = DEFAULT_SCHEMA) -> list[Step]:
@@ -93,15 +94,27 @@ def refresh_steps(source, warehouse: Warehouse, allow_list: Sequence[str] = ALLO
 
 
 def run_steps(steps: Sequence[Step], parallel: bool = True) -> list[WriteReport]:
-    """Run steps stage by stage; steps of one stage run as concurrent jobs."""
+    """Run steps stage by stage; steps of one stage run as concurrent jobs.
+
+    A step whose input failed or was skipped in this run is skipped too, so that
+    no table is built from an earlier copy and reported as new.
+    """
     reports: list[WriteReport] = []
+
+    def run(step: Step) -> WriteReport:
+        stale = [r.table for r in reports if r.status != "ok" and r.table in step.needs]
+        if stale:
+            return WriteReport(Warehouse.table_name(step.layer, step.name), step.layer, None, "skipped", f"not refreshed: {', '.join(stale)}")
+        return step.run()
+
     for stage in sorted({s.stage for s in steps}):
         batch = [s for s in steps if s.stage == stage]
         if parallel and len(batch) > 1:
             with ThreadPoolExecutor(max_workers=len(batch)) as pool:
-                reports += list(pool.map(lambda s: s.run(), batch))
+                done = list(pool.map(run, batch))
         else:
-            reports += [s.run() for s in batch]
+            done = [run(s) for s in batch]
+        reports += done
     return reports
 
 

@@ -116,8 +116,14 @@ def approx_distinct_orders_by_month(sales: DataFrame, rsd: float = 0.01) -> Data
 
 
 def sample_lines(sales: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each row kept independently with probability ``fraction`` (Bernoulli sample)."""
-    return sales.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each row kept independently with probability ``fraction`` (Bernoulli sample).
+
+    A hash of the seed, the file and the row's place in it decides, so the sample
+    stays the same however the files are split into tasks.  ``sales`` must be read
+    from files.
+    """
+    draw = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return sales.where(F.pmod(draw, F.lit(2**31)) < F.lit(int(fraction * 2**31)))
 
 
 def sales_with_hierarchy(sales: DataFrame, hierarchy: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ rewritten; the current watermark is the one of the highest committed run.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,10 +67,15 @@ def extract_increment(
 ) -> int:
     """Land the rows with ``watermark < column <= upper_bound``; returns rows landed.
 
+    A bound before the stored watermark is refused: moving the watermark back
+    would land the rows between them again.
+
     ``stop_before_commit`` ends the run after the landing write, without
     storing the watermark - the state a run leaves when it is killed there.
     """
     last = watermarks.last()
+    if last.bound is not None and datetime.fromisoformat(upper_bound) < datetime.fromisoformat(last.bound):
+        raise ValueError(f"upper bound {upper_bound} lies before the stored watermark {last.bound}")
     run = last.run + 1
     bound = F.lit(upper_bound).cast("timestamp_ntz")
     rows = source.where(F.col(column) <= bound)

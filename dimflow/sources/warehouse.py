@@ -13,7 +13,7 @@ counting never reads the input a second time.
 from __future__ import annotations
 
 import uuid
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -120,7 +120,7 @@ class Warehouse:
         """
         target = qualified_path(self.spark, self.path(layer, name)).rstrip("/") + "/"
         for f in df.inputFiles():
-            if urlparse(f).path.startswith(target):
+            if unquote(urlparse(f).path).startswith(target):
                 raise SelfOverwriteError(f"{self.table_name(layer, name)} is an input of the write that would replace it")
 
     def write(self, df: DataFrame, layer: str, name: str) -> WriteReport:
