@@ -7,6 +7,7 @@ Commands:
 * ``export``   - export landed tables as CSV folders (``<csv-root>/public/<name>``).
 * ``freshness`` - per allow-listed source table, its last change in the source catalog against
   the landing of its raw copy; exits 2 if any table is stale or missing.
+* ``reset``    - drop the listed layer tables, such as ``src_DimProduct``, also those of earlier runs.
 
 The source folder holds one ``<table>.parquet`` extract per source table plus the
 ``source_tables`` catalog.  Run it with ``spark-submit`` on a cluster, or with ``python -m``
@@ -42,6 +43,9 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--warehouse", required=True)
     export.add_argument("--csv-root", required=True, help="root of the CSV export, e.g. an object-store path")
     export.add_argument("--tables", nargs="+", required=True)
+    reset = sub.add_parser("reset", help="drop stored layer tables")
+    reset.add_argument("--warehouse", required=True)
+    reset.add_argument("--tables", nargs="+", required=True, help="layer table names, such as src_DimProduct")
     return parser
 
 
@@ -66,6 +70,11 @@ def main(argv: list[str] | None = None) -> int:
         for r in lines:
             print(f"{r.schema_name}\t{r.table_name}\t{r.source_modified}\t{r.landed_at}\t{r.lag_seconds}\t{r.status}")
         return 2 if any(r.status in ("stale", "missing") for r in lines) else 0
+    if args.command == "reset":
+        warehouse = Warehouse(spark, args.warehouse)
+        for table in args.tables:
+            print(f"{table}\t{'dropped' if warehouse.drop(*table.split('_', 1)) else 'missing'}")
+        return 0
     rows = export_landed(Warehouse(spark, args.warehouse), args.csv_root, args.tables)
     for name, n in rows.items():
         print(f"{name}\t{n}")

@@ -11,7 +11,7 @@ lands on one task, and the dimension join moves a fraction of the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimflow.operators.joins import lookup_join
@@ -171,3 +171,17 @@ def sales_by_product_line_month(latest: DataFrame, hierarchy: DataFrame) -> Data
         .groupBy("ProductLine", "order_month")
         .agg(F.sum("lines").cast("bigint").alias("order_lines"), F.sum("amount").cast("decimal(29,4)").alias("sales_amount"))
     )
+
+
+def write_routed(flagged: DataFrame, path: str) -> None:
+    """Write rows into one folder per ``reason`` under ``path``, in a single pass.
+
+    Accepted rows have no reason: they land in Spark's folder for NULL, with
+    exactly their own columns.
+    """
+    flagged.write.mode("overwrite").partitionBy("reason").parquet(path)
+
+
+def read_routed(spark: SparkSession, path: str) -> DataFrame:
+    """The line columns and reason of all routed rows; the reason is NULL for accepted ones."""
+    return spark.read.parquet(path).select(*LINE_COLUMNS, F.col("reason").cast("string").alias("reason"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.operators import checks
-from dimflow.operators.merge import create_upsert_table, merge_upsert, read_upsert_table
+from dimflow.operators.merge import upsert_table
 from dimflow.operators.revisions import LINE_KEY, dedupe_rows, late_lines, latest_revision, restated_lines
 from dimflow.plans import sales as S
 from dimflow.plans.product_jobs import PRODUCT_HIERARCHY_SQL, hierarchy_from
@@ -226,24 +226,12 @@ FROM fact_internet_sales f
 """
 
 
-def route_sales(spark: SparkSession, sales: DataFrame, products: DataFrame, territories: DataFrame, root: str) -> DataFrame:
-    """Write accepted rows unchanged to ``root/accepted`` and the rest, with reason, to ``root/quarantined``.
-
-    Returns both tables read back as line columns plus reason (NULL when accepted).
-    """
-    flagged = checks.quarantine_reason(sales, products, territories)
-    flagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{root}/accepted")
-    flagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/quarantined")
-    accepted = spark.read.parquet(f"{root}/accepted").select(*S.LINE_COLUMNS, F.lit(None).cast("string").alias("reason"))
-    quarantined = spark.read.parquet(f"{root}/quarantined").select(*S.LINE_COLUMNS, "reason")
-    return accepted.unionByName(quarantined)
-
-
 def quarantine_bad_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split sales rows into accepted and quarantined tables by their references."""
     src = _source(spark, source_dir)
-    root = new_run_dir(spark, "quarantine")
-    return route_sales(spark, src.given("fact_internet_sales"), src.given("dim_product"), src.given("dim_sales_territory"), root)
+    path = new_run_dir(spark, "quarantine")
+    S.write_routed(checks.quarantine_reason(src.given("fact_internet_sales"), src.given("dim_product"), src.given("dim_sales_territory")), path)
+    return S.read_routed(spark, path)
 
 
 MERGE_CUTOFF = "2023-01-01 00:00:00"
@@ -259,11 +247,12 @@ def merge_sales_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
     sales = _sales(spark, source_dir)
     cutoff = F.lit(MERGE_CUTOFF).cast("timestamp_ntz")
     path = new_run_dir(spark, "merge-upsert") + "/src_FactInternetSales"
-    create_upsert_table(sales.where(F.col("ModifiedDate") < cutoff), path, LINE_KEY, revision_order())
+    table = upsert_table(spark, path, LINE_KEY, revision_order())
+    table.add(sales.where(F.col("ModifiedDate") < cutoff))
     batch = sales.where(F.col("ModifiedDate") >= cutoff)
-    merge_upsert(spark, path, batch, LINE_KEY, revision_order())
-    merge_upsert(spark, path, batch, LINE_KEY, revision_order())
-    return read_upsert_table(spark, path)
+    table.add(batch)
+    table.add(batch)
+    return table.read()
 
 
 FIRST_EXTRACT_BOUND = "2021-01-01 00:00:00"

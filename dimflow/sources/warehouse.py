@@ -1,10 +1,12 @@
 """The layered warehouse: raw (``src``), staged (``stg``) and published (``prd``) tables.
 
-Each layer table is a Parquet folder named ``<layer>_<source name>`` under
-the warehouse root.  Writes replace the whole table, schema included, so a
-repeated load never doubles rows; Spark's commit protocol makes a task retry
-after a lost executor invisible, and a table only counts as present once its
-job committed (``_SUCCESS`` marker).
+Each layer table is a folder named ``<layer>_<source name>`` under the
+warehouse root, with room for two Parquet copies.  A write fills the copy that
+is not in use and then switches the table to it by adding a small numbered
+marker under ``_state``.  A write that fails midway therefore leaves the old
+table readable, a repeated load never doubles rows, and storage never holds
+more than two copies.  Dropping a table adds a marker too; the next write
+reuses its space.  Any later run finds the same state in the markers.
 
 Row counts are observed during the write itself (``DataFrame.observe``), so
 counting never reads the input a second time.
@@ -13,13 +15,14 @@ counting never reads the input a second time.
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote, urlparse
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 LAYERS = ("src", "stg", "prd")
+COPIES = ("copy_0", "copy_1")
+DROPPED = "dropped"
 
 
 @dataclass(frozen=True)
@@ -43,6 +46,21 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def input_folders(df: DataFrame) -> list[str]:
+    """The root folders that the file scans of ``df`` read."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    found = []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() != "LogicalRelation":
+            continue
+        relation = leaf.relation()
+        if relation.getClass().getSimpleName() == "HadoopFsRelation":
+            roots = relation.location().rootPaths()
+            found += [str(roots.apply(j).toUri().getPath()) for j in range(roots.size())]
+    return found
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """The path part of ``path`` once its file system has qualified it."""
     hpath, fs = _hadoop_path(spark, path)
@@ -61,6 +79,17 @@ def list_folders(spark: SparkSession, root: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    hpath, fs = _hadoop_path(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder; callers pass only folders that they made themselves."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def write_counted(df: DataFrame, writer_call, label: str = "rows") -> int:
     """Run ``writer_call(df_observed)`` and return the rows it wrote.
 
@@ -79,7 +108,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._written: set[str] = set()
 
     @staticmethod
     def table_name(layer: str, name: str) -> str:
@@ -90,59 +118,69 @@ class Warehouse:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{self.table_name(layer, name)}"
 
+    def _markers(self, layer: str, name: str) -> list[tuple[int, str]]:
+        """Numbered states of a table, oldest first: the copy switched to, or ``dropped``."""
+        hpath, fs = _hadoop_path(self.spark, self.path(layer, name) + "/_state")
+        if not fs.exists(hpath):
+            return []
+        names = [s.getPath().getName().split("-", 1) for s in fs.listStatus(hpath)]
+        return sorted((int(number), state) for number, state in names)
+
+    def _mark(self, layer: str, name: str, state: str) -> None:
+        markers = self._markers(layer, name)
+        number = markers[-1][0] + 1 if markers else 0
+        hpath, fs = _hadoop_path(self.spark, f"{self.path(layer, name)}/_state/{number}-{state}")
+        fs.create(hpath, False).close()
+
     def exists(self, layer: str, name: str) -> bool:
-        return path_exists(self.spark, self.path(layer, name) + "/_SUCCESS")
+        markers = self._markers(layer, name)
+        return bool(markers) and markers[-1][1] != DROPPED
 
-    def committed_at(self, layer: str, name: str) -> int | None:
-        """When ``<layer>_<name>`` was last committed, in epoch milliseconds.
+    def copy_path(self, layer: str, name: str) -> str:
+        """The Parquet folder that holds the table's rows now."""
+        if not self.exists(layer, name):
+            raise FileNotFoundError(f"{self.table_name(layer, name)} is not stored under {self.root}")
+        return f"{self.path(layer, name)}/{self._markers(layer, name)[-1][1]}"
 
-        Read from the modification time of the table's ``_SUCCESS`` marker,
-        which the writing job creates at commit; ``None`` when the table has
-        no committed copy.
-        """
-        hpath, fs = _hadoop_path(self.spark, self.path(layer, name) + "/_SUCCESS")
-        if not fs.exists(hpath):
+    def committed_at(self, layer: str, name: str) -> int | None:
+        """When ``<layer>_<name>`` was last written, in epoch milliseconds; ``None`` if it is not stored."""
+        if not self.exists(layer, name):
             return None
+        number, state = self._markers(layer, name)[-1]
+        hpath, fs = _hadoop_path(self.spark, f"{self.path(layer, name)}/_state/{number}-{state}")
         return int(fs.getFileStatus(hpath).getModificationTime())
 
     def tables(self) -> list[str]:
-        """Committed layer tables, by table name."""
-        return [n for n in list_folders(self.spark, self.root) if path_exists(self.spark, f"{self.root}/{n}/_SUCCESS")]
+        """Stored layer tables, by table name."""
+        split = [n.split("_", 1) for n in list_folders(self.spark, self.root) if n.split("_", 1)[0] in LAYERS and "_" in n]
+        return [self.table_name(layer, name) for layer, name in split if self.exists(layer, name)]
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        return self.spark.read.parquet(self.copy_path(layer, name))
 
     def check_not_input(self, df: DataFrame, layer: str, name: str) -> None:
-        """Refuse a write whose target folder is also read by ``df``.
-
-        Overwriting deletes the target before the input is read, so such a
-        write would silently empty the table.
-        """
+        """Refuse a write whose target table is also read by ``df``."""
         target = qualified_path(self.spark, self.path(layer, name)).rstrip("/") + "/"
-        for f in df.inputFiles():
-            if unquote(urlparse(f).path).startswith(target):
-                raise SelfOverwriteError(f"{self.table_name(layer, name)} is an input of the write that would replace it")
+        if any((folder + "/").startswith(target) for folder in input_folders(df)):
+            raise SelfOverwriteError(f"{self.table_name(layer, name)} is an input of the write that would replace it")
 
     def write(self, df: DataFrame, layer: str, name: str) -> WriteReport:
         """Replace ``<layer>_<name>`` with ``df`` and report the rows written."""
         self.check_not_input(df, layer, name)
-        path = self.path(layer, name)
+        last = next((state for _, state in reversed(self._markers(layer, name)) if state != DROPPED), COPIES[1])
+        copy = COPIES[1 - COPIES.index(last)]
+        path = f"{self.path(layer, name)}/{copy}"
         rows = write_counted(df, lambda d: d.write.mode("overwrite").parquet(path), self.table_name(layer, name))
-        self._written.add(self.table_name(layer, name))
+        self._mark(layer, name, copy)
         return WriteReport(self.table_name(layer, name), layer, rows, "ok")
 
     def drop(self, layer: str, name: str) -> bool:
-        """Drop a table this store wrote; a missing table is skipped.
+        """Drop a stored table, also one of an earlier run; returns whether there was one.
 
-        Returns whether a table was dropped.  Tables written by other runs
-        are left alone: this store removes only what it made itself.
+        Only the table's state changes.  Folders that no warehouse wrote have
+        none, so they count as missing and stay as they are.
         """
-        table = self.table_name(layer, name)
         if not self.exists(layer, name):
             return False
-        if table not in self._written:
-            raise PermissionError(f"{table} was not written by this store; refusing to drop it")
-        hpath, fs = _hadoop_path(self.spark, self.path(layer, name))
-        fs.delete(hpath, True)
-        self._written.discard(table)
+        self._mark(layer, name, DROPPED)
         return True

@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from dimflow.operators.merge import create_upsert_table, merge_upsert, read_upsert_table
+from dimflow.operators.merge import upsert_table
 from dimflow.operators.revisions import LINE_KEY, latest_per_key, latest_revision
 from dimflow.operators.row_index import with_row_index
 from dimflow.sources.incremental import WatermarkStore, extract_increment, read_landed
@@ -59,13 +60,13 @@ def test_merge_equals_latest_over_all_rows_and_is_idempotent(spark, scratch):
     rows = _rows()
     df = spark.createDataFrame(rows, SCHEMA)
     cutoff = T(2022, 1, 1)
-    path = scratch + "/target"
-    create_upsert_table(df.where(F.col("ModifiedDate") < F.lit(cutoff)), path, LINE_KEY, order(), buckets=7)
+    table = upsert_table(spark, scratch + "/target", LINE_KEY, order())
+    table.add(df.where(F.col("ModifiedDate") < F.lit(cutoff)))
     batch = df.where(F.col("ModifiedDate") >= F.lit(cutoff))
-    merge_upsert(spark, path, batch, LINE_KEY, order())
-    first = sorted(map(tuple, read_upsert_table(spark, path).collect()))
-    merge_upsert(spark, path, batch, LINE_KEY, order())
-    second = sorted(map(tuple, read_upsert_table(spark, path).collect()))
+    table.add(batch)
+    first = sorted(map(tuple, table.read().collect()))
+    table.add(batch)
+    second = sorted(map(tuple, table.read().collect()))
     best = {}
     for r in rows:
         if (r[0], r[1]) not in best or (r[2], r[3]) > best[(r[0], r[1])][2:4]:
@@ -97,19 +98,61 @@ def test_latest_revision_ties_are_copies(spark):
     assert latest_revision(df).groupBy(*LINE_KEY).count().where("count > 1").count() == 0
 
 
-def test_upsert_table_reduces_copies_before_bucketing(spark, scratch):
-    from dimflow.operators.merge import upsert_layout
+def _line_revisions(df):
+    # Rows tied on revision and change time may pick either amount, so compare the ordering columns.
+    return sorted(map(tuple, df.select(*LINE_KEY, "RevisionNumber", "ModifiedDate").collect()))
+
 
+def test_upsert_reduces_copies_before_the_shuffle(spark, scratch):
     rows = _rows()
-    # One line repeated many times: its copies must not reach one bucket task.
-    rows += [rows[0]] * 500
-    df = spark.createDataFrame(rows, SCHEMA)
-    plan = upsert_layout(df, LINE_KEY, order(), 7)._jdf.queryExecution().executedPlan().toString()
+    df = spark.createDataFrame(rows + [rows[0]] * 500, SCHEMA)
+    table = upsert_table(spark, scratch + "/hot", LINE_KEY, order())
+    plan = table.combine(df)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
-    path = scratch + "/hot"
-    create_upsert_table(df, path, LINE_KEY, order(), buckets=7)
-    # Rows tied on revision and change time may pick either amount, so compare the ordering columns.
-    cols = [*LINE_KEY, "RevisionNumber", "ModifiedDate"]
-    got = read_upsert_table(spark, path).select(*cols).collect()
-    want = latest_per_key(df, LINE_KEY, order()).select(*cols).collect()
-    assert len(got) == len({r[:2] for r in got}) and sorted(got) == sorted(want)
+    table.add(df)
+    assert _line_revisions(table.read()) == _line_revisions(latest_per_key(df, LINE_KEY, order()))
+
+
+def test_small_batches_merge_among_themselves(spark, scratch):
+    table = upsert_table(spark, scratch + "/t", ["k"], [F.col("v").desc()], max_parts=3)
+    table.add(spark.range(50_000).select(F.col("id").alias("k"), F.xxhash64("id").alias("v")))
+    for i in range(6):
+        table.add(spark.range(i, i + 3).select(F.col("id").alias("k"), F.lit(2**63 - 10 + i).alias("v")))
+        assert len(table.parts()) <= 3
+    base = table.parts()[0]
+    assert (base.first, base.last) == (0, 0)
+    changed = table.read().where(F.col("v") >= 2**63 - 10)
+    assert sorted((r.k, r.v - (2**63 - 10)) for r in changed.collect()) == [(k, min(k, 5)) for k in range(8)]
+    assert table.read().count() == 50_000
+
+
+@pytest.mark.parametrize("stopped_write", [0, 2, 4])
+def test_upsert_survives_a_stop_during_any_write(spark, scratch, monkeypatch, stopped_write):
+    """The writes: first batch, three later batches, then the merge of all four."""
+    df = spark.createDataFrame(_rows(), SCHEMA)
+    batches = df.randomSplit([1.0] * 4, seed=3)
+    table = upsert_table(spark, scratch + "/t", LINE_KEY, order(), max_parts=3)
+    write, writes = table._write, []
+
+    def stopping(rows, first, last):
+        writes.append((first, last))
+        if len(writes) - 1 == stopped_write:
+            # What a killed job leaves behind: some files, but no finished write.
+            rows.limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+                f"{table.path}/rows-{first}-{last}-stopped")
+            raise RuntimeError("stopped")
+        write(rows, first, last)
+
+    monkeypatch.setattr(table, "_write", stopping)
+    stopped_at = None
+    for i, batch in enumerate(batches):
+        try:
+            table.add(batch)
+        except RuntimeError:
+            stopped_at = i
+            break
+    assert stopped_at is not None
+    restarted = upsert_table(spark, scratch + "/t", LINE_KEY, order(), max_parts=3)
+    for batch in batches[stopped_at:]:
+        restarted.add(batch)
+    assert _line_revisions(restarted.read()) == _line_revisions(latest_per_key(df, LINE_KEY, order()))

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -58,8 +59,6 @@ def test_sliced_scan_returns_whole_table(spark, sf_dir):
 
 
 def test_query_pushes_filter_and_prunes_columns(spark, sf_dir):
-    from pyspark.sql import functions as F
-
     df = FileSource(spark, sf_dir).query("FactInternetSales", ["SalesOrderNumber", "SalesAmount"], F.col("CustomerKey").isin([1, 2]))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(CustomerKey" in plan or "PushedFilters: [IsNotNull(CustomerKey), In(CustomerKey" in plan
@@ -81,9 +80,29 @@ def test_warehouse_overwrite_refuse_and_drop(spark, scratch):
     assert wh.tables() == ["src_T", "stg_T"]
     assert wh.drop("stg", "T") and not wh.drop("stg", "Missing")
     assert wh.tables() == ["src_T"]
-    other = Warehouse(spark, scratch)
-    with pytest.raises(PermissionError):
-        other.drop("src", "T")
+
+
+def test_later_run_drops_stored_tables_only(spark, scratch):
+    df = spark.createDataFrame([(1,), (2,)], "k int")
+    Warehouse(spark, scratch).write(df, "src", "T")
+    df.write.parquet(scratch + "/src_Foreign")
+    later = Warehouse(spark, scratch)
+    assert later.drop("src", "T") and not later.drop("src", "T") and not later.drop("src", "Foreign")
+    assert later.tables() == [] and later.committed_at("src", "T") is None
+    assert spark.read.parquet(scratch + "/src_Foreign").count() == 2
+    later.write(df.limit(1), "src", "T")
+    assert Warehouse(spark, scratch).read("src", "T").count() == 1
+
+
+def test_failed_overwrite_keeps_the_old_table(spark, scratch):
+    wh = Warehouse(spark, scratch + "/with space")
+    df = spark.createDataFrame([(1,), (2,)], "k int")
+    wh.write(df, "stg", "T")
+    with pytest.raises(Exception, match="source broke"):
+        wh.write(df.select(F.when(F.col("k") == 2, F.raise_error(F.lit("source broke"))).cast("int").alias("k")), "stg", "T")
+    assert sorted(r.k for r in wh.read("stg", "T").collect()) == [1, 2]
+    with pytest.raises(SelfOverwriteError):
+        wh.write(wh.read("stg", "T").where("k = 1"), "stg", "T")
 
 
 def test_csv_round_trip_odd_values(spark, scratch):
