@@ -179,6 +179,31 @@ UNION ALL SELECT 'prd_DimProductCategory'
 """
 
 
+def rebuild_after_reset_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drop the product tables that an earlier run stored, then refresh every layer again.
+
+    The later run opens the warehouse by its folder alone.  One row per stored
+    table: whether the reset dropped an earlier copy, and the rows read back.
+    """
+    src = _source(spark, source_dir)
+    earlier = warehouse_for_run(spark, "rebuild")
+    full_refresh(src, earlier)
+    later = Warehouse(spark, earlier.root)
+    dropped = {later.table_name(layer, name) for layer, name in RESET_DROPS if later.drop(layer, name)}
+    full_refresh(src, later)
+    counts = [count_rows(later.read(*t.split("_", 1)), table_name=t) for t in later.tables()]
+    return _union(counts).select("table_name", F.col("table_name").isin(list(dropped)).alias("dropped"), "row_count")
+
+
+_REBUILT = {**{f"src_{name}": given for name, given in SOURCE_FILES.items()},
+            "stg_DimProduct": "dim_product", "stg_DimProductSubcategory": "dim_product_subcategory",
+            "stg_DimProductCategory": "dim_product_category", "prd_DimProductCategory": f"({PRODUCT_HIERARCHY_SQL})"}
+REBUILD_AFTER_RESET_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, {tuple(table.split('_', 1)) in RESET_DROPS} AS dropped, (SELECT count(*) FROM {rows} t) AS row_count"
+    for table, rows in _REBUILT.items()
+)
+
+
 def load_row_count_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the sales table and report the rows counted by the writing job itself."""
     wh = warehouse_for_run(spark, "load-row-count")
@@ -249,14 +274,8 @@ def source_query_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def partitioned_table_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The sales table read in parallel, with ProductKey slice bounds taken from its key range.
-
-    A database source reads eight range slices, one query each; a file
-    source reads the table once, split by file and row group.
-    """
-    src = _source(spark, source_dir)
-    lo, hi = src.table("FactInternetSales").agg(F.min("ProductKey"), F.max("ProductKey")).first()
-    return src.read_sliced("FactInternetSales", "ProductKey", int(lo or 0), int(hi or 0), 8)
+    """The sales table read in parallel: one scan, split by file and row group."""
+    return _source(spark, source_dir).table("FactInternetSales")
 
 
 PARTITIONED_TABLE_SCAN_SQL = "SELECT * FROM fact_internet_sales"

@@ -11,7 +11,7 @@ import pytest
 from dimflow.session import local_session, new_run_dir
 
 TABLES = ("source_tables", "dim_product", "dim_product_subcategory", "dim_product_category",
-          "dim_sales_territory", "fact_internet_sales")
+          "dim_sales_territory", "dim_customer", "dim_date", "fact_internet_sales")
 
 
 @pytest.fixture(scope="session")

@@ -9,12 +9,21 @@ from __future__ import annotations
 import pytest
 
 from dimflow.plans import load_jobs as L
+from dimflow.plans import mart_jobs as M
 from dimflow.plans import product_jobs as P
 from dimflow.plans import sales_jobs as S
 from tests.conftest import duck_for
 from tests.helpers import multiset
 
 JOBS_WITH_SQL = [
+    (L.rebuild_after_reset_job, L.REBUILD_AFTER_RESET_SQL),
+    (M.repair_product_history_job, M.REPAIR_PRODUCT_HISTORY_SQL),
+    (M.publish_sales_mart_job, M.PUBLISH_SALES_MART_SQL),
+    (M.sales_close_restatements_job, M.SALES_CLOSE_RESTATEMENTS_SQL),
+    (M.customer_profile_job, M.CUSTOMER_PROFILE_SQL),
+    (M.fiscal_sales_comparison_job, M.FISCAL_SALES_COMPARISON_SQL),
+    (M.customer_retention_job, M.CUSTOMER_RETENTION_SQL),
+    (M.products_bought_together_job, M.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (L.replicate_tables_job, L.REPLICATE_TABLES_SQL),
     (P.clean_product_job, P.CLEAN_PRODUCT_SQL),
     (P.clean_product_category_job, P.CLEAN_PRODUCT_CATEGORY_SQL),
@@ -93,6 +102,8 @@ ODD_SUBSET = [(j, s) for j, s in JOBS_WITH_SQL if j.__name__ in {
     "latest_sales_revision_job", "sales_by_category_month_job", "quarantine_bad_sales_job", "export_csv_round_trip_job",
     "export_sales_csv_by_territory_job", "merge_sales_upsert_job", "incremental_sales_extract_job", "fill_report_job",
     "duplicate_dimension_keys_job", "sales_version_mismatch_job", "product_version_overlaps_job", "restated_sales_lines_job",
+    "repair_product_history_job", "publish_sales_mart_job", "sales_close_restatements_job", "customer_profile_job",
+    "fiscal_sales_comparison_job", "customer_retention_job", "products_bought_together_job", "rebuild_after_reset_job",
 }]
 
 
