@@ -9,33 +9,63 @@ Commands:
   the landing of its raw copy; exits 2 if any table is stale or missing.
 * ``reset``    - drop the listed layer tables, such as ``src_DimProduct``, also those of earlier runs.
 
-The source folder holds one ``<table>.parquet`` extract per source table plus the
-``source_tables`` catalog.  Run it with ``spark-submit`` on a cluster, or with ``python -m``
+A source is a folder with one ``<table>.parquet`` extract per source table plus the
+``source_tables`` catalog, or a ``jdbc:`` URL.  ``refresh`` can also write to a ``jdbc:``
+URL.  Connection options are given as ``name=value``; passwords come from the environment
+variables ``SOURCE_DB_PASSWORD`` and ``WAREHOUSE_DB_PASSWORD``.  Run it with ``spark-submit`` on a cluster, or with ``python -m``
 for a local session.
 """
 
 from __future__ import annotations
 
 import argparse
+import os
 import sys
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from dimflow.plans.refresh import RefreshFailed, export_landed, full_refresh, landed_freshness
-from dimflow.sources.catalog import ALLOW_LIST, DEFAULT_SCHEMA, FileSource
+from dimflow.sources.catalog import ALLOW_LIST, DEFAULT_SCHEMA, FileSource, JdbcSource
+from dimflow.sources.jdbc_warehouse import JdbcWarehouse
 from dimflow.sources.warehouse import Warehouse
 
 
+def connection_options(given: Sequence[str], password_variable: str) -> dict[str, str]:
+    """``name=value`` pairs as JDBC options, with the password from the environment if it is set there."""
+    options = dict(pair.split("=", 1) for pair in given)
+    if password_variable in os.environ:
+        options["password"] = os.environ[password_variable]
+    return options
+
+
+def open_source(spark: SparkSession, args: argparse.Namespace) -> FileSource | JdbcSource:
+    if args.source.startswith("jdbc:"):
+        return JdbcSource(spark, args.source, connection_options(args.source_options, "SOURCE_DB_PASSWORD"), args.schema)
+    return FileSource(spark, args.source)
+
+
+def open_warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse | JdbcWarehouse:
+    if args.warehouse.startswith("jdbc:"):
+        options = connection_options(args.warehouse_options, "WAREHOUSE_DB_PASSWORD")
+        return JdbcWarehouse(spark, args.warehouse, options, args.warehouse_schema)
+    return Warehouse(spark, args.warehouse)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m dimflow", description="Refresh the dimensional warehouse with Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
     refresh = sub.add_parser("refresh", help="land, clean and publish")
-    refresh.add_argument("--source", required=True, help="folder of source extracts and the source_tables catalog")
-    refresh.add_argument("--warehouse", required=True, help="folder (any Hadoop path) for the src/stg/prd layer tables")
+    refresh.add_argument("--source", required=True, help="folder of source extracts and the source_tables catalog, or a jdbc: URL")
+    refresh.add_argument("--source-options", nargs="*", default=[], metavar="NAME=VALUE", help="JDBC options, such as user and driver")
+    refresh.add_argument("--warehouse", required=True, help="folder (any Hadoop path) or jdbc: URL for the src/stg/prd layer tables")
+    refresh.add_argument("--warehouse-options", nargs="*", default=[], metavar="NAME=VALUE")
+    refresh.add_argument("--warehouse-schema", default="public", help="database schema of the layer tables")
     refresh.add_argument("--schema", default=DEFAULT_SCHEMA, help="source schema to discover tables in")
     refresh.add_argument("--tables", nargs="*", default=list(ALLOW_LIST), help="allow-listed source table names")
     fresh = sub.add_parser("freshness", help="compare landed copies with the source catalog's change times")
-    fresh.add_argument("--source", required=True, help="folder of source extracts and the source_tables catalog")
+    fresh.add_argument("--source", required=True, help="folder of source extracts and the source_tables catalog, or a jdbc: URL")
+    fresh.add_argument("--source-options", nargs="*", default=[], metavar="NAME=VALUE", help="JDBC options, such as user and driver")
     fresh.add_argument("--warehouse", required=True)
     fresh.add_argument("--schema", default=DEFAULT_SCHEMA)
     fresh.add_argument("--tables", nargs="*", default=list(ALLOW_LIST))
@@ -54,9 +84,8 @@ def main(argv: list[str] | None = None) -> int:
     # A batch job: no web UI.
     spark = SparkSession.builder.appName(f"dimflow-{args.command}").config("spark.ui.enabled", "false").getOrCreate()
     if args.command == "refresh":
-        source = FileSource(spark, args.source)
         try:
-            reports = full_refresh(source, Warehouse(spark, args.warehouse), args.tables, args.schema)
+            reports = full_refresh(open_source(spark, args), open_warehouse(spark, args), args.tables, args.schema)
             status = 0
         except RefreshFailed as failed:
             reports, status = failed.reports, 1
@@ -64,7 +93,7 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{r.table}\t{r.layer}\t{r.rows}\t{r.status}\t{r.error or ''}")
         return status
     if args.command == "freshness":
-        report = landed_freshness(FileSource(spark, args.source), Warehouse(spark, args.warehouse), args.tables, args.schema)
+        report = landed_freshness(open_source(spark, args), Warehouse(spark, args.warehouse), args.tables, args.schema)
         # One row per allow-listed table.
         lines = report.orderBy("schema_name", "table_name").collect()
         for r in lines:

@@ -54,18 +54,25 @@ def restated_lines(sales: DataFrame) -> DataFrame:
 
     ``first_amount`` is the amount of the lowest revision and ``last_amount``
     that of the highest, each taken from the row changed last within its
-    revision.  One aggregation on the line key.
+    revision.  A light pass finds the lines whose revisions differ; only
+    their rows are aggregated in full.
     """
     first_order = F.struct(-F.col("RevisionNumber"), F.col("ModifiedDate"))
     last_order = F.struct(F.col("RevisionNumber"), F.col("ModifiedDate"))
-    return (
+    restated = (
         sales.groupBy(*LINE_KEY)
+        .agg(F.min("RevisionNumber").alias("lowest"), F.max("RevisionNumber").alias("highest"))
+        .where(F.col("lowest") < F.col("highest"))
+    )
+    return (
+        sales.select(*REVISION_KEY, "ModifiedDate", "SalesAmount")
+        .join(restated, list(LINE_KEY), "left_semi")
+        .groupBy(*LINE_KEY)
         .agg(
             F.count_distinct("RevisionNumber").alias("revisions"),
             F.max_by("SalesAmount", first_order).alias("first_amount"),
             F.max_by("SalesAmount", last_order).alias("last_amount"),
         )
-        .where(F.col("revisions") >= 2)
     )
 
 

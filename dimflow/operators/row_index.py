@@ -7,15 +7,19 @@ sorted within partitions; each row's position inside its partition comes from
 in the low bits), and a tiny table of partition sizes gives each partition
 its starting offset.  The numbered rows are staged once on shared storage,
 so the sizes and the rows come from the same partitioning even if tasks
-rerun or executors are lost.
+rerun or executors are lost.  The staged copy lasts as long as the ``with``
+block that reads it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimflow.session import stage
+from dimflow.session import stage, unstage
 
 _LOW_BITS = 33
 ROWS_PER_PARTITION = 5_000_000
@@ -32,7 +36,8 @@ def range_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION
     return max(floor, -(-df.count() // rows_per_partition))
 
 
-def with_row_index(df: DataFrame, key: str, name: str = "row_index", partitions: int | None = None) -> DataFrame:
+@contextmanager
+def row_indexed(df: DataFrame, key: str, name: str = "row_index", partitions: int | None = None) -> Iterator[DataFrame]:
     """``df`` with a leading ``name`` column counting 0..n-1 by ascending ``key``.
 
     ``key`` must be unique; ties would get an arbitrary order.  Without
@@ -47,7 +52,7 @@ def with_row_index(df: DataFrame, key: str, name: str = "row_index", partitions:
         .withColumn("_part", F.shiftright(F.col("_id"), _LOW_BITS))
         .withColumn("_pos", F.col("_id").bitwiseAND(F.lit((1 << _LOW_BITS) - 1)))
     )
-    ranged, _ = stage(ranged, "row-index")
+    ranged, staged_at = stage(ranged, "row-index")
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: the running total is cheap even in one task.
     offsets = sizes.select(
@@ -55,4 +60,7 @@ def with_row_index(df: DataFrame, key: str, name: str = "row_index", partitions:
         (F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     ).fillna({"_offset": 0})
     indexed = ranged.join(F.broadcast(offsets), "_part")
-    return indexed.select((F.col("_offset") + F.col("_pos")).cast("bigint").alias(name), *df.columns)
+    try:
+        yield indexed.select((F.col("_offset") + F.col("_pos")).cast("bigint").alias(name), *df.columns)
+    finally:
+        unstage(df.sparkSession, staged_at)

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.operators.row_index import with_row_index
+from dimflow.operators.row_index import row_indexed
 from dimflow.plans import product as P
 from dimflow.plans.product_jobs import (
     CLEAN_PRODUCT_CATEGORY_SQL,
@@ -344,9 +344,10 @@ def export_row_index_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the product table with a leading 0..n-1 index by ProductKey; read index and key back."""
     root = new_run_dir(spark, "row-index")
     products = _source(spark, source_dir).given("dim_product")
-    indexed = with_row_index(products, "ProductKey")
-    export_csv(indexed, root + "/public/DimProduct")
-    return read_csv(spark, root + "/public/DimProduct", indexed.schema).select("row_index", "ProductKey")
+    with row_indexed(products, "ProductKey") as indexed:
+        export_csv(indexed, root + "/public/DimProduct")
+        schema = indexed.schema
+    return read_csv(spark, root + "/public/DimProduct", schema).select("row_index", "ProductKey")
 
 
 EXPORT_ROW_INDEX_SQL = "SELECT row_number() OVER (ORDER BY ProductKey) - 1 AS row_index, ProductKey FROM dim_product"

@@ -2,8 +2,7 @@
 
 Jobs that write (landing, exports, streams) need a folder that every executor
 can reach.  They take it from the session's ``spark.checkpoint.dir``, which a
-cluster points at shared storage; only when it is unset does the session get
-one under its warehouse folder.
+cluster points at shared storage; only a local session may leave it unset.
 """
 
 from __future__ import annotations
@@ -48,13 +47,15 @@ def local_session(
 def work_root(spark: SparkSession) -> str:
     """The shared folder for this session's checkpoints and job output.
 
-    Reads ``spark.checkpoint.dir``; when it is unset, uses a folder under the
-    warehouse directory and makes it the checkpoint folder as well, so that
-    ``DataFrame.checkpoint`` works.
+    Reads ``spark.checkpoint.dir``.  Where it is unset, a local session uses a
+    folder under the warehouse directory; on a cluster that folder may lie on
+    one machine's disk, so the setting is required there.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_dimflow_checkpoints"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)

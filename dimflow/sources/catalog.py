@@ -32,6 +32,9 @@ SOURCE_FILES = {
     "FactInternetSales": "fact_internet_sales",
 }
 
+# Numeric column by which a database reads a large table in parallel.
+SLICE_COLUMNS = {"FactInternetSales": "OrderDateKey"}
+
 CATALOG_FILE = "source_tables"
 DEFAULT_SCHEMA = "dbo"
 
@@ -135,8 +138,9 @@ class FileSource:
 class JdbcSource:
     """A relational source read through Spark's JDBC data source.
 
-    Credentials travel as options and never inside the URL.  ``fetchsize``
-    and the slice options keep each reader task's memory bounded.
+    Credentials travel as options and never inside the URL.  A table named in
+    ``slice_columns`` is read by ``slices`` parallel queries, each over a range
+    of that numeric column, so landing it is not one task's work.
     """
 
     def __init__(
@@ -146,9 +150,13 @@ class JdbcSource:
         options: Mapping[str, str],
         schema: str = DEFAULT_SCHEMA,
         catalog_query: str | None = None,
+        slice_columns: Mapping[str, str] = SLICE_COLUMNS,
+        slices: int = 32,
     ):
         self.spark = spark
         self.url = url
+        self.slice_columns = dict(slice_columns)
+        self.slices = slices
         self.options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **options}
         self.schema = schema
         # SQL Server's catalog views; pass another query for other databases.
@@ -164,17 +172,29 @@ class JdbcSource:
     def catalog(self) -> DataFrame:
         return self._reader().option("query", self.catalog_query).load()
 
-    def discover(self, allow_list: Sequence[str] = ALLOW_LIST, schema: str | None = None) -> DataFrame:
-        return discover(self.catalog(), allow_list, self.schema if schema is None else schema)
+    def discover(self, allow_list: Sequence[str] = ALLOW_LIST, schema: str | None = DEFAULT_SCHEMA) -> DataFrame:
+        return discover(self.catalog(), allow_list, schema)
 
-    def found_tables(self, allow_list: Sequence[str] = ALLOW_LIST, schema: str | None = None) -> list[str]:
+    def found_tables(self, allow_list: Sequence[str] = ALLOW_LIST, schema: str = DEFAULT_SCHEMA) -> list[str]:
         found = {r.table_name for r in self.discover(allow_list, schema).select("table_name").distinct().collect()}
         return [name for name in allow_list if name in found]
 
+    def key_range(self, name: str, column: str) -> tuple[int, int]:
+        """The lowest and highest ``column`` value, computed by the database."""
+        lower, upper = self.run_sql(f"SELECT min({column}) AS lower_key, max({column}) AS upper_key FROM {self.schema}.{name}").first()
+        return int(lower or 0), int(upper or 0)
+
     def table(self, name: str) -> DataFrame:
-        return self._reader().option("dbtable", f"{self.schema}.{name}").load()
+        column = self.slice_columns.get(name)
+        if column is None:
+            return self._reader().option("dbtable", f"{self.schema}.{name}").load()
+        return self.read_sliced(name, column, *self.key_range(name, column), self.slices)
+
+    def query(self, name: str, columns: Sequence[str], condition: Column | str) -> DataFrame:
+        """A filtering, projecting query; Spark hands both to the database."""
+        return self.table(name).where(condition).select(*columns)
 
-    def query(self, sql: str) -> DataFrame:
+    def run_sql(self, sql: str) -> DataFrame:
         """Run ``sql`` in the database; only its result crosses the network."""
         return self._reader().option("query", sql).load()
 

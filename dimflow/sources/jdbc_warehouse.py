@@ -1,7 +1,8 @@
 """Layer tables in a relational database reached through Spark's JDBC data source.
 
-Same surface as :class:`~dimflow.sources.warehouse.Warehouse`, so the refresh
-runs unchanged against a database target.  Writes replace the table (drop and
+It offers what the refresh uses of :class:`~dimflow.sources.warehouse.Warehouse`
+(read, write, exists, tables, drop), so the refresh runs unchanged against a
+database target; databases keep no commit times, so there is no freshness report.  Writes replace the table (drop and
 recreate, so the new schema wins) from every partition in parallel, capped
 at ``write_connections`` concurrent connections; the row count is observed
 during the write.  Reads can be split into parallel slices on a numeric
@@ -37,7 +38,7 @@ class JdbcWarehouse:
     ):
         self.spark = spark
         self.url = url
-        self.options = dict(options)
+        self.options = {"preferTimestampNTZ": "true", **options}
         self.schema = schema
         self.write_connections = write_connections
         self.batch_size = batch_size
@@ -105,12 +106,9 @@ class JdbcWarehouse:
         self._written.add(self.table_name(layer, name))
         return WriteReport(self.table_name(layer, name), layer, rows, "ok")
 
-    def _register_catalog(self) -> None:
+    def _catalog_settings(self) -> dict[str, str]:
         key = f"spark.sql.catalog.{self.catalog_name}"
-        self.spark.conf.set(key, JDBC_CATALOG_CLASS)
-        self.spark.conf.set(f"{key}.url", self.url)
-        for k, v in self.options.items():
-            self.spark.conf.set(f"{key}.{k}", v)
+        return {key: JDBC_CATALOG_CLASS, f"{key}.url": self.url, **{f"{key}.{k}": v for k, v in self.options.items()}}
 
     def drop(self, layer: str, name: str) -> bool:
         """Drop a table this store wrote; a missing table is skipped.
@@ -124,8 +122,15 @@ class JdbcWarehouse:
             return False
         if table not in self._written:
             raise PermissionError(f"{table} was not written by this store; refusing to drop it")
-        self._register_catalog()
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name}.{self.schema}.`{present[0]}`")
+        settings = self._catalog_settings()
+        try:
+            for k, v in settings.items():
+                self.spark.conf.set(k, v)
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name}.{self.schema}.`{present[0]}`")
+        finally:
+            # The settings hold the password, so they last only for this statement.
+            for k in settings:
+                self.spark.conf.unset(k)
         self._written.discard(table)
         return True
 

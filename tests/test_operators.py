@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
 from dimflow.operators.merge import upsert_table
 from dimflow.operators.revisions import LINE_KEY, latest_per_key, latest_revision
-from dimflow.operators.row_index import with_row_index
+from dimflow.operators.row_index import row_indexed
 from dimflow.sources.incremental import WatermarkStore, extract_increment, read_landed
 
 T = dt.datetime
@@ -34,9 +37,11 @@ def _rows(n=400, seed=3):
 def test_row_index_is_gap_free_in_key_order(spark):
     keys = random.Random(1).sample(range(-10_000, 10_000), 777)
     df = spark.createDataFrame([(k, str(k)) for k in keys], "k bigint, v string")
-    out = with_row_index(df, "k", partitions=5)
-    assert out.columns == ["row_index", "k", "v"]
-    got = sorted((r.row_index, r.k) for r in out.collect())
+    with row_indexed(df, "k", partitions=5) as out:
+        assert out.columns == ["row_index", "k", "v"]
+        got = sorted((r.row_index, r.k) for r in out.collect())
+        staged = out.inputFiles()
+    assert staged and not any(os.path.exists(urlparse(f).path) for f in staged)
     assert got == list(enumerate(sorted(keys)))
 
 
@@ -47,13 +52,14 @@ def test_row_index_partitions_follow_row_count(spark):
     floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert range_partitions(df, rows_per_partition=10_000) == floor
     assert range_partitions(df, rows_per_partition=30) == max(floor, 34)
-    out = with_row_index(df, "k", partitions=range_partitions(df, rows_per_partition=30))
-    assert sorted((r.row_index, r.k) for r in out.collect()) == [(i, i) for i in range(1000)]
+    with row_indexed(df, "k", partitions=range_partitions(df, rows_per_partition=30)) as out:
+        assert sorted((r.row_index, r.k) for r in out.collect()) == [(i, i) for i in range(1000)]
 
 
 def test_row_index_on_empty_input(spark):
     df = spark.createDataFrame([], "k bigint")
-    assert with_row_index(df, "k").count() == 0
+    with row_indexed(df, "k") as out:
+        assert out.count() == 0
 
 
 def test_merge_equals_latest_over_all_rows_and_is_idempotent(spark, scratch):

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from dimflow.sources.catalog import FileSource, discover, slice_predicates
+from dimflow.__main__ import _parser, open_source
+from dimflow.session import work_root
+from dimflow.sources.catalog import FileSource, JdbcSource, discover, slice_predicates
 from dimflow.sources.csv_export import export_csv, read_csv
 from dimflow.sources.warehouse import SelfOverwriteError, Warehouse
 
@@ -144,6 +147,27 @@ def test_jdbc_warehouse_names_follow_the_layer_rule(spark):
         wh.qualified("tmp", "DimProduct")
 
 
+def test_large_database_tables_are_landed_in_slices(monkeypatch):
+    """Made-up connection settings and a recording reader; nothing connects."""
+    calls = []
+    reader = SimpleNamespace(jdbc=lambda url, table, predicates, properties: calls.append((url, table, predicates, properties)))
+    monkeypatch.setattr(JdbcSource, "key_range", lambda self, name, column: (20200101, 20231231))
+    monkeypatch.setenv("SOURCE_DB_PASSWORD", "made-up")
+    args = _parser().parse_args(["refresh", "--source", "jdbc:sqlserver://db.invalid", "--source-options", "user=u", "--warehouse", "/w"])
+    open_source(SimpleNamespace(read=reader), args).table("FactInternetSales")
+    url, table, predicates, properties = calls[0]
+    assert (url, table, len(predicates)) == ("jdbc:sqlserver://db.invalid", "dbo.FactInternetSales", 32)
+    assert predicates[0].startswith("OrderDateKey < ") and predicates[0].endswith("OrderDateKey IS NULL")
+    assert (properties["user"], properties["password"]) == ("u", "made-up")
+
+
+def test_cluster_sessions_need_a_shared_folder():
+    conf = SimpleNamespace(get=lambda key, default=None: default)
+    context = SimpleNamespace(master="spark://master:7077", getConf=lambda: conf)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        work_root(SimpleNamespace(sparkContext=context, conf=conf))
+
+
 def test_smallest_keys_skip_repeats_and_nulls(spark):
     from dimflow.plans.load_jobs import smallest_keys
 
