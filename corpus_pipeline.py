@@ -30,7 +30,7 @@ def distinct_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that sources reach their target sizes."""
-    return mixing.repeat_documents(docs, mixing.mix(docs))
+    return mixing.mixed_documents(docs)
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,12 +6,17 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.session import stage
 
 
+def row_id() -> Column:
+    """``doc_id`` as a long; rows without one get a hash of their text, so that they take part too."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string")))
+
+
 def runs(batches: Iterable[pa.RecordBatch], key: str = "key") -> Iterator[pa.Table]:
     """Whole groups of rows with equal ``key`` (a long), from batches sorted by it.
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimflow.llm.grouping import row_id
 from dimflow.session import stage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -70,35 +71,26 @@ def source_targets(
     return s.select("source", "source_size", target.alias("target"))
 
 
-def mix(
-    docs: DataFrame,
-    share: float = 1.5,
-    max_epochs: int = 2,
-    weights: tuple[float, ...] = SOURCE_WEIGHTS,
-    quality: Column | None = None,
-    seed: int = 17,
-) -> DataFrame:
-    """Per document: ``doc_id, size, source_size, target, taken``.
+def _drawn(quality: Column | None, seed: int) -> tuple[Column, Column]:
+    """Size and exponential key of a document."""
+    w = F.greatest(F.coalesce(quality if quality is not None else letter_share(F.col("text")), F.lit(0.0)), F.lit(1e-6))
+    # 52 bits of the hash give u in (0, 1).
+    u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_id()), 12) + F.lit(0.5)) / F.lit(float(2**52))
+    return word_count(F.col("text")).alias("_size"), (-F.log(u) / w).alias("_key")
 
-    ``docs`` has ``doc_id, text, source``; ``quality`` is an expression over its
-    columns that gives a positive weight (default: :func:`letter_share`).
-    ``taken`` is the number of words the mix takes from the document, a multiple
-    of its size: ``taken / size`` copies belong in the mix.  The sample is the
-    same for the same ids, texts and seed, however the rows are partitioned.
 
-    Null or empty texts have size 0 and add nothing; null sources form one
-    source.  Rows that repeat an id draw the same key and are ordered by size.
-    An empty table gives an empty result.  Columns other than these three are
-    not read.
+def _slice() -> Column:
+    """exp(-key) lies in (0, 1) and falls as the key grows: equal steps of it are the slices."""
+    return F.floor((1 - F.exp(-F.col("_key"))) * F.col("_slices"))
+
+
+def _budgets(rows: DataFrame, share: float, max_epochs: float, weights: tuple[float, ...]) -> DataFrame:
+    """One row per source: its size and target, complete epochs, and the last document of the fractional one.
+
+    ``rows`` has ``doc_id, source, _size, _key``.  All documents up to ``_last``, in
+    the order of slice, key, id and size, are taken once more than ``_epochs``.
     """
-    w = F.greatest(F.coalesce(quality if quality is not None else letter_share(F.col("text")), F.lit(0.0)), F.lit(1e-6))
-    # 52 bits of the hash give u in (0, 1).
-    u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + F.lit(0.5)) / F.lit(float(2**52))
-    rows, _ = stage(
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), (-F.log(u) / w).alias("_key")),
-        "mix-sizes",
-    )
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_n"))
+    sizes = rows.groupBy("source").agg(F.sum("_size").alias("source_size"), F.count("*").alias("_n"))
     targets = source_targets(sizes.select("source", "source_size"), share, max_epochs, weights)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     targets = (
@@ -109,11 +101,8 @@ def mix(
         .select(F.col("source").alias("_source"), "source_size", "target", "_epochs", "_rest", "_slices")
     )
     targets, _ = stage(targets, "mix-targets")
-    # exp(-key) lies in (0, 1) and falls as the key grows: equal steps of it are the slices.
-    rows = rows.join(targets, F.col("source").eqNullSafe(F.col("_source"))).withColumn(
-        "_slice", F.floor((1 - F.exp(-F.col("_key"))) * F.col("_slices"))
-    )
-    per_slice = rows.groupBy("_source", "_slice", "_rest").agg(F.sum("size").alias("_words"))
+    rows = rows.join(targets, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_slice", _slice())
+    per_slice = rows.groupBy("_source", "_slice", "_rest").agg(F.sum("_size").alias("_words"))
     running = Window.partitionBy("_source").orderBy("_slice")
     edges = (
         per_slice.withColumn("_upto", F.sum("_words").over(running))
@@ -122,30 +111,72 @@ def mix(
         .groupBy(F.col("_source").alias("_edge_source"))
         .agg(F.min("_slice").alias("_edge"), F.min_by("_from", "_slice").alias("_used"))
     )
-    rows = rows.join(edges, F.col("_source").eqNullSafe(F.col("_edge_source")), "left")
-    in_edge = F.col("_slice") == F.col("_edge")
-    out = ["doc_id", "size", "source_size", "target"]
     # Taking the document in which the budget ends, or not, leaves at most half of it too much or too little.
-    order = Window.partitionBy("_source").orderBy("_key", "doc_id", "size")
-    cut = (
-        rows.where(in_edge)
-        .withColumn("_before", F.col("_used") + F.sum("size").over(order) - F.col("size"))
-        .withColumn("_more", (F.col("_before") + F.col("size") / 2 <= F.col("_rest")).cast("long"))
-    )
-    rest = rows.where(~F.coalesce(in_edge, F.lit(False))).withColumn(
-        "_more", F.coalesce(F.col("_slice") < F.col("_edge"), F.lit(False)).cast("long")
+    order = Window.partitionBy("_edge_source").orderBy("_key", "doc_id", "_size")
+    before = F.col("_used") + F.sum("_size").over(order) - F.col("_size")
+    last = (
+        rows.join(edges, F.col("_source").eqNullSafe(F.col("_edge_source")) & (F.col("_slice") == F.col("_edge")))
+        .select("_edge_source", "_edge", "_rest", F.struct("_key", "doc_id", "_size").alias("_at"), (before + F.col("_size") / 2).alias("_middle"))
+        .groupBy("_edge_source", "_edge")
+        .agg(F.max(F.when(F.col("_middle") <= F.col("_rest"), F.col("_at"))).alias("_last"))
     )
-    taken = ((F.col("_epochs") + F.col("_more")) * F.col("size")).cast("long").alias("taken")
-    return cut.select(*out, taken).unionByName(rest.select(*out, taken))
+    budgets = targets.join(last, F.col("_source").eqNullSafe(F.col("_edge_source")), "left")
+    budgets, _ = stage(budgets.drop("_edge_source", "_rest"), "mix-budgets")
+    return budgets
 
 
-def repeat_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The mix itself: each row of ``docs`` as many times as ``mixed`` takes it, columns unchanged.
+def _copies() -> Column:
+    """How often the mix takes a document, by the budget of its source."""
+    in_edge = (F.col("_slice") == F.col("_edge")) & (F.struct("_key", "doc_id", "_size") <= F.col("_last"))
+    more = (F.col("_slice") < F.col("_edge")) | in_edge
+    return F.col("_epochs") + F.coalesce(more, F.lit(False)).cast("long")
 
-    Documents without words carry nothing and are left out.
+
+def mix(
+    docs: DataFrame,
+    share: float = 1.5,
+    max_epochs: int = 2,
+    weights: tuple[float, ...] = SOURCE_WEIGHTS,
+    quality: Column | None = None,
+    seed: int = 17,
+) -> DataFrame:
+    """Per document: ``doc_id, size, source_size, target, taken``.
+
+    ``docs`` has ``doc_id, text, source``; ``quality`` is an expression over its
+    columns that gives a positive weight (default: :func:`letter_share`).
+    ``taken`` is the number of words the mix takes from the document, a multiple
+    of its size: ``taken / size`` copies belong in the mix.  The sample is the
+    same for the same ids, texts and seed, however the rows are partitioned.
+
+    Null or empty texts have size 0 and add nothing; null sources form one
+    source.  Rows that repeat an id draw the same key and are ordered by size;
+    without an id, a hash of the text takes its place.  An empty table gives an
+    empty result.  Columns other than these three are not read.
     """
-    copies = mixed.where("taken > 0").select(
-        F.col("doc_id").alias("_id"), (F.col("taken") / F.col("size")).cast("int").alias("_copies")
-    )
-    joined = docs.join(copies, F.col("doc_id") == F.col("_id"))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    rows, _ = stage(docs.select("doc_id", "source", *_drawn(quality, seed)), "mix-sizes")
+    budgets = _budgets(rows, share, max_epochs, weights)
+    rows = rows.join(budgets, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_slice", _slice())
+    taken = (_copies() * F.col("_size")).cast("long").alias("taken")
+    return rows.select("doc_id", F.col("_size").alias("size"), "source_size", "target", taken)
+
+
+def mixed_documents(
+    docs: DataFrame,
+    share: float = 1.5,
+    max_epochs: int = 2,
+    weights: tuple[float, ...] = SOURCE_WEIGHTS,
+    quality: Column | None = None,
+    seed: int = 17,
+) -> DataFrame:
+    """The mix itself: each row of ``docs`` as many times as :func:`mix` takes it, columns unchanged.
+
+    Every row is judged by its source's budget where it stands, so texts are not
+    shuffled.  Documents without words carry nothing and are left out.
+    """
+    drawn = _drawn(quality, seed)
+    rows, _ = stage(docs.select("doc_id", "source", *drawn), "mix-sizes")
+    budgets = _budgets(rows, share, max_epochs, weights)
+    rows = docs.select(F.struct("*").alias("_row"), "doc_id", "source", *drawn)
+    rows = rows.join(budgets, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_slice", _slice())
+    rows = rows.where(F.col("_size") > 0).select("_row", _copies().cast("int").alias("_copies")).where("_copies > 0")
+    return rows.select("_row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("_row.*")

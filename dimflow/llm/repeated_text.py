@@ -22,10 +22,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.llm.grouping import runs
+from dimflow.llm.grouping import row_id, runs
 from dimflow.session import stage
 
 LENGTH = 400
@@ -223,10 +223,11 @@ def _list_suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def repeated_starts(docs: DataFrame) -> DataFrame:
     """``doc_id, start, end``: positions from ``start`` to before ``end`` start a passage that occurs elsewhere.
 
-    ``docs`` has ``doc_id`` (unique) and ``text``.  Positions count bytes of the
-    text in UTF-8.  The result has few rows per text; they may overlap.
+    ``docs`` has ``doc_id`` and ``text``; rows that repeat an id must repeat its
+    text, and a null id becomes a hash of the text.  Positions count bytes of the text
+    in UTF-8.  The result has few rows per text; they may overlap.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(row_id().alias("doc_id"), F.col("text").cast("string"))
     span = ("doc_id", "start", "end")
     ranges, _ = stage(texts.mapInArrow(_ranges, "doc_id long, key long, name long, start int, end int, done boolean"), "repeats-ranges")
     open_ranges = ranges.where("NOT done").drop("done")
@@ -273,20 +274,22 @@ def _cut(raw: bytes, found: list[dict]) -> tuple[bytes, int, int]:
     return b"".join(kept), removed, spans
 
 
-def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
+def _with_spans(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """``rows`` with ``_spans``, what repeats in each text; null where nothing does."""
+    spans = repeated_starts(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
+    return rows.join(spans, row_id() == F.col("_id"), "left").select(*rows.columns, "_spans")
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
     """Cut every passage of ``LENGTH`` bytes that occurs more than once, at all its places.
 
     Per row of ``doc_id, text``: ``doc_id, n_bytes, n_removed, n_spans,
-    kept_sha256`` and, if asked for, ``kept``, the text that is left (characters
-    cut in half are dropped).  Passages are sought in the input as it is, across
-    all texts and within each; they never span two texts, and may overlap.
+    kept_sha256``.  Passages are sought in the input as it is, across all texts
+    and within each; they never span two texts, and may overlap.
 
     Null texts count as empty; texts under ``LENGTH`` bytes stay whole.  Repeated
     rows repeat each other's passages.  An empty table gives an empty result.
     """
-    found = repeated_starts(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    rows = texts.join(found.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "found")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -294,26 +297,35 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
             for text, spans in zip(batch.column(1), batch.column(2)):
                 raw = (text.as_py() or "").encode("utf-8", "replace")
                 kept, removed, places = _cut(raw, spans.as_py() or [])
-                out.append((len(raw), removed, places, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore") if with_text else None))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
-            columns = [pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 5, kinds)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+                out.append((len(raw), removed, places, hashlib.sha256(kept).hexdigest()))
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string())
+            columns = [pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 4, kinds)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    result = rows.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
-    return result if with_text else result.drop("kept")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return _with_spans(texts, docs).mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut from ``text``, ``n_chars`` (if there) to match, and other columns unchanged."""
-    cut = remove_repeats(docs, with_text=True).where("n_removed > 0").select(F.col("doc_id").alias("_cut_id"), F.col("kept").alias("_kept"))
-    changed = F.col("_cut_id").isNotNull()
-    joined = docs.join(cut, F.col("doc_id") == F.col("_cut_id"), "left")
-
-    def column(name: str) -> Column:
-        if name == "text":
-            return F.when(changed, F.col("_kept")).otherwise(F.col("text")).alias("text")
-        if name == "n_chars":
-            return F.when(changed, F.length("_kept")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType).alias("n_chars")
-        return F.col(name)
-
-    return joined.select(*[column(c) for c in docs.columns])
+    """``docs`` with repeated passages cut from ``text``, ``n_chars`` (if there) to match, and other columns unchanged.
+
+    Characters cut in half are dropped.
+    """
+    names = docs.columns
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = dict(zip(names, batch.columns))
+            texts, spans = columns["text"].to_pylist(), batch.column(len(names))
+            changed = [i for i, s in enumerate(spans) if s.is_valid]
+            for i in changed:
+                texts[i] = _cut(texts[i].encode("utf-8", "replace"), spans[i].as_py())[0].decode("utf-8", "ignore")
+            columns["text"] = pa.array(texts, columns["text"].type)
+            if "n_chars" in columns:
+                sizes = columns["n_chars"].to_pylist()
+                for i in changed:
+                    sizes[i] = len(texts[i])
+                columns["n_chars"] = pa.array(sizes, columns["n_chars"].type)
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names=names)
+
+    return _with_spans(docs, docs).mapInArrow(run, docs.schema)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.llm.grouping import bounds, components, runs
+from dimflow.llm.grouping import bounds, components, row_id, runs
 from dimflow.session import stage
 
 WORDS = 5
@@ -117,8 +117,12 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
 def _compare(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     """Rows of candidate groups in; per text its number of links in the group and the root of its tree."""
     for table in runs(batches):
-        keys = table.column("key").to_numpy()
-        ids, copies = table.column("doc_id").to_numpy(), table.column("copies").to_numpy()
+        keys, ids = table.column("key").to_numpy(), table.column("doc_id").to_numpy()
+        again = np.append(False, (keys[1:] == keys[:-1]) & (ids[1:] == ids[:-1]))
+        if again.any():  # repeated rows: ``copies`` counts them already
+            table = table.filter(pa.array(~again))
+            keys, ids = keys[~again], ids[~again]
+        copies = table.column("copies").to_numpy()
         side, group = table.column("side").to_numpy(), table.column("group").to_numpy()
         grams, groups = table.column("grams").to_pylist(), table.column("others").to_pylist()
         out: list[tuple[int, int, int]] = []
@@ -164,12 +168,13 @@ def similar(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECAL
     ``recall``, closer ones almost surely.
 
     Null and empty texts are alike, and unlike all others; so are texts under five
-    words unless they are equal.  Case and white space do not count.  Rows that
-    repeat an id are compared as rows of their own and share a class.  An empty
-    table gives an empty result; other columns are not read.
+    words unless they are equal.  Case and white space do not count.  A repeated
+    row is a copy like any other; rows that repeat an id should repeat its text.  A
+    null id becomes a hash of the text, in the result too.  An empty table gives an
+    empty result; other columns are not read.
     """
     bands, rows = choose_bands(threshold, recall)
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(row_id().alias("doc_id"), F.col("text").cast("string"))
     signed, _ = stage(
         texts.mapInArrow(lambda b: _signatures(b, bands, rows), "doc_id long, set_a long, set_b long, bands array<long>"), "similar-signed"
     )
@@ -199,7 +204,7 @@ def similar(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECAL
         F.col("g.band").alias("group"), "doc_id", "copies", "others", "grams",
         F.when(low == high, 0).when(F.col("own") == low, 1).otherwise(2).alias("side"),
     )
-    compared = spread.repartition("key").sortWithinPartitions("key").mapInArrow(lambda b: _compare(b, threshold), "a long, b long, links long")
+    compared = spread.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(lambda b: _compare(b, threshold), "a long, b long, links long")
     compared, _ = stage(compared, "similar-compared")
     roots = components(compared.select("a", "b"), "similar")
     links = compared.groupBy("a").agg(F.sum("links").alias("links"))
@@ -214,6 +219,14 @@ def similar(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECAL
 
 
 def keep_one_of_each(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` without near copies: of each class the row whose id names it stays."""
-    kept = similar(docs, threshold).where("doc_id = class_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
+    """The rows of ``docs`` without near copies: of each class the row whose id names it stays.
+
+    Of repeated rows, one stays.
+    """
+    named = similar(docs, threshold).where("doc_id = class_id").groupBy(F.col("doc_id").alias("_kept")).agg(F.count("*").alias("_rows"))
+    named, _ = stage(named, "similar-kept")
+    repeated = named.where("_rows > 1")
+    once = docs.join(named.where("_rows = 1"), row_id() == F.col("_kept"), "left_semi")
+    if repeated.isEmpty():
+        return once
+    return once.unionByName(docs.join(repeated, row_id() == F.col("_kept"), "left_semi").dropDuplicates(["doc_id", "text"]))

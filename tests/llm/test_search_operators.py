@@ -61,6 +61,15 @@ def test_near_copies_match_all_pairs(spark, monkeypatch, block):
     assert kept.columns == docs.columns and kept.count() == len({r.class_id for r in found.values()})
 
 
+def test_near_copies_among_repeated_rows_and_rows_without_an_id(spark):
+    base, other = prose(1, 200), prose(2, 200)
+    rows = [(1, base), (1, base), (2, edited(base, 1, 1)), (None, edited(base, 2, 1)), (None, other), (None, other), (5, prose(3, 50)), (5, prose(3, 50))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.links for r in similar_texts.similar(docs).collect()) == [1, 1, 1, 1, 3, 3, 3, 3]
+    kept = similar_texts.keep_one_of_each(docs).collect()
+    assert len(kept) == 3 and {(None, other), rows[-1]} <= {tuple(r) for r in kept}
+
+
 def test_near_copies_of_nothing(spark):
     assert similar_texts.similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
@@ -110,6 +119,16 @@ def test_cover_ranks_find_the_same_repeats_as_a_full_comparison(seed):
     assert repeated_text.repeated_suffixes(raw, at).tolist() == [seen[raw[i : i + 400]] > 1 for i in at]
 
 
+def test_passages_of_repeated_rows_and_rows_without_an_id(spark):
+    shared = prose(1, 100)
+    rows = [(1, prose(2, 90)), (1, prose(2, 90)), (None, prose(3, 10) + shared), (None, prose(4, 10) + shared), (3, prose(5, 90)), (None, None)]
+    docs = spark.createDataFrame([(i, t, t and len(t)) for i, t in rows], "doc_id long, text string, n_chars int")
+    cut = repeated_text.without_repeats(docs).collect()
+    assert Counter(r.text for r in cut) == Counter(["", "", prose(3, 10), prose(4, 10), rows[4][1], None])
+    assert all(r.n_chars == (r.text if r.text is None else len(r.text)) for r in cut)
+    assert repeated_text.remove_repeats(docs).where("n_removed > 0").count() == 4
+
+
 def test_repeated_passages_of_nothing(spark):
     assert repeated_text.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -7,7 +7,7 @@ import os
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -151,9 +151,9 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     for r in found:
         assert r.target == pytest.approx(want[source[r.doc_id]]) and r.source_size == size[source[r.doc_id]]
     assert all(abs(taken[s] - want[s]) <= 64 for s in size)
-    copies = mixing.repeat_documents(docs, mixing.mix(docs))
+    copies = mixing.mixed_documents(docs)
     assert copies.columns == docs.columns
-    assert copies.count() == sum(r.taken // r.size for r in found)
+    assert Counter(r.doc_id for r in copies.collect()) == Counter({r.doc_id: r.taken // r.size for r in found})
 
 
 def test_mix_of_odd_rows(spark, odd_docs):
@@ -163,6 +163,15 @@ def test_mix_of_odd_rows(spark, odd_docs):
     assert sizes[2] == sizes[3] == sizes[7] == 0 and sizes[9] == len(re.findall(r"\S+", "naïve <|endoftext|> Łódź 数字 it's"))
 
 
+def test_mix_of_repeated_rows_and_rows_without_an_id(spark):
+    rows = [(i if i % 3 else None, prose(i // 2, 20), "en", "s", 0) for i in range(60)]
+    docs = spark.createDataFrame(rows * 2, DOCS).withColumn("size", F.lit(1)).withColumn("target", F.lit(2))
+    words = sum(r.taken for r in mixing.mix(docs).collect())
+    assert words == 20 * mixing.mixed_documents(docs).count()
+    assert abs(words - 1.5 * 20 * 120) <= 40
+    assert mixing.mixed_documents(docs.limit(0)).count() == 0
+
+
 def test_better_documents_are_taken_first(spark):
     rows = [(i, "w " * 10, "en", "ab"[i % 2], i % 4) for i in range(4000)]
     found = mixing.mix(spark.createDataFrame(rows, DOCS), share=0.5, quality=1.0 + 9 * (F.col("n_chars") >= 2).cast("int")).collect()
