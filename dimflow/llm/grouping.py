@@ -17,6 +17,14 @@ def row_id() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string")))
 
 
+def unused(names: Iterable[str], stem: str) -> str:
+    """``stem``, lengthened until none of these columns has that name."""
+    taken = {n.lower() for n in names}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def runs(batches: Iterable[pa.RecordBatch], key: str = "key") -> Iterator[pa.Table]:
     """Whole groups of rows with equal ``key`` (a long), from batches sorted by it.
 

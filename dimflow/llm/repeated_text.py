@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.llm.grouping import row_id, runs
+from dimflow.llm.grouping import row_id, runs, unused
 from dimflow.session import stage
 
 LENGTH = 400
@@ -275,9 +275,10 @@ def _cut(raw: bytes, found: list[dict]) -> tuple[bytes, int, int]:
 
 
 def _with_spans(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """``rows`` with ``_spans``, what repeats in each text; null where nothing does."""
-    spans = repeated_starts(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
-    return rows.join(spans, row_id() == F.col("_id"), "left").select(*rows.columns, "_spans")
+    """``rows`` with what repeats in each text as a last column; null where nothing does."""
+    key, found = unused(rows.columns, "_id"), unused(rows.columns, "_spans")
+    spans = repeated_starts(docs).groupBy(F.col("doc_id").alias(key)).agg(F.collect_list(F.struct("start", "end")).alias(found))
+    return rows.join(spans, row_id() == F.col(key), "left").select(*rows.columns, found)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

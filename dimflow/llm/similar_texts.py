@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.llm.grouping import bounds, components, row_id, runs
+from dimflow.llm.grouping import bounds, components, row_id, runs, unused
 from dimflow.session import stage
 
 WORDS = 5
@@ -223,10 +223,11 @@ def keep_one_of_each(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
 
     Of repeated rows, one stays.
     """
-    named = similar(docs, threshold).where("doc_id = class_id").groupBy(F.col("doc_id").alias("_kept")).agg(F.count("*").alias("_rows"))
+    key = unused(docs.columns, "_kept")
+    named = similar(docs, threshold).where("doc_id = class_id").groupBy(F.col("doc_id").alias(key)).agg(F.count("*").alias("n"))
     named, _ = stage(named, "similar-kept")
-    repeated = named.where("_rows > 1")
-    once = docs.join(named.where("_rows = 1"), row_id() == F.col("_kept"), "left_semi")
+    once, repeated = named.where("n = 1").select(key), named.where("n > 1").select(key)
+    kept = docs.join(once, row_id() == F.col(key), "left_semi")
     if repeated.isEmpty():
-        return once
-    return once.unionByName(docs.join(repeated, row_id() == F.col("_kept"), "left_semi").dropDuplicates(["doc_id", "text"]))
+        return kept
+    return kept.unionByName(docs.join(repeated, row_id() == F.col(key), "left_semi").dropDuplicates(["doc_id", "text"]))

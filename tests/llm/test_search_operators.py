@@ -129,6 +129,13 @@ def test_passages_of_repeated_rows_and_rows_without_an_id(spark):
     assert repeated_text.remove_repeats(docs).where("n_removed > 0").count() == 4
 
 
+def test_columns_named_like_helper_columns_stay(spark):
+    text = prose(1, 100)
+    docs = spark.createDataFrame([(1, text, 1, 2, 3), (2, text, 4, 5, 6)], "doc_id long, text string, _id int, _kept int, _spans int")
+    assert similar_texts.keep_one_of_each(docs).collect() == docs.where("doc_id = 1").collect()
+    assert sorted(map(tuple, repeated_text.without_repeats(docs).collect())) == [(1, "", 1, 2, 3), (2, "", 4, 5, 6)]
+
+
 def test_repeated_passages_of_nothing(spark):
     assert repeated_text.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
