@@ -61,10 +61,15 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_model(spark: SparkSession, folder: str) -> quality.AdditiveModel:
-    """A model of ``labels.quality`` from all labelled documents that are not held out."""
-    labels = read(spark, folder, "labels").select(F.col("doc_id").alias("_id"), F.col("quality").alias("label"))
-    docs = read(spark, folder, "documents").where(~held_out()).select("doc_id", "text")
-    return quality.train(docs.join(labels, F.col("doc_id") == F.col("_id")).drop("_id"))
+    """A model of ``labels.quality`` from a bounded sample of the labelled documents that are not held out.
+
+    The sample is drawn from the labels alone, once per id and label, so it is
+    small enough to be sent to the documents, whose texts stay where they are.
+    """
+    labels = read(spark, folder, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
+    chosen = quality.sample(labels.distinct()).select(F.col("doc_id").alias("_id"), "label")
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return quality.train(docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).drop("_id"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

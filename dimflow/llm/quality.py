@@ -150,18 +150,23 @@ def fit(x: np.ndarray, y: np.ndarray, rounds: int = ROUNDS, pairs: int = PAIRS)
     return model
 
 
-def train(labelled: DataFrame, seed: int = 3) -> AdditiveModel:
-    """Fit a model to rows of ``doc_id, text, label`` (0 or 1).
-
-    Up to ``TRAINING_ROWS`` rows, chosen by a hash of their id, are used; their
-    features are computed by the executors and only numbers reach the driver.
-    Null labels teach nothing.
-    """
+def sample(labelled: DataFrame, seed: int = 3) -> DataFrame:
+    """The rows that have a ``label``; of more than ``TRAINING_ROWS``, about as many, chosen by a hash of ``doc_id``."""
     rows = labelled.where("label IS NOT NULL")
     known = rows.count()
     if known > TRAINING_ROWS:  # the share that gives the bound, less a margin for chance
         keep = int((TRAINING_ROWS - 4 * TRAINING_ROWS**0.5) / known * 2**31)
         rows = rows.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(2**31)) < keep)
+    return rows
+
+
+def train(labelled: DataFrame, seed: int = 3) -> AdditiveModel:
+    """Fit a model to the :func:`sample` of rows of ``doc_id, text, label`` (0 or 1).
+
+    Features are computed by the executors and only numbers reach the driver.
+    Null labels teach nothing.
+    """
+    rows = sample(labelled, seed)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
