@@ -4,8 +4,9 @@ The standard library's streaming parser turns a page into lines, one per block
 element.  Each line has a text-to-tag ratio: characters of text per tag.  Running
 text has a high ratio, menus and link lists a low one.  The ratios are smoothed
 with a Gaussian and split by a threshold; the lines above it form clusters, and
-the cluster with the most text points at the element that holds the article.  All
-of that element's text is kept, short paragraphs too.
+the cluster with the most text points at the element that holds the article.  An
+``article`` or ``main`` element around the cluster settles where the text begins and
+ends.  All of that element's text is kept, short paragraphs too.
 """
 
 from __future__ import annotations
@@ -125,7 +126,7 @@ def content_region(lines: list[tuple[str, int, tuple[int, ...]]], names: list[st
             held[region] = held.get(region, 0.0) + size[i]
     most = max(held.values())
     inside = [r for r, s in held.items() if s >= 0.8 * most]
-    marked = [r for r in inside if names[r] in ("article", "main")]
+    marked = [r for r in inside if names[r] == "article"] or [r for r in inside if names[r] == "main"]
     return min(marked) if marked else max(inside)
 
 
@@ -140,8 +141,7 @@ def main_text(html: str | None) -> str:
     lines = parser.lines
     if not lines:
         return ""
-    articles = {r for *_, path in lines for r in path if parser.names[r] == "article"}
-    region = articles.pop() if len(articles) == 1 else content_region(lines, parser.names)
+    region = content_region(lines, parser.names)
     return " ".join(text for text, _, path in lines if region in path)
 
 

@@ -187,6 +187,14 @@ def test_odd_pages(spark):
     assert {r.page_id: r.text for r in found if r.page_id < 6} == {1: "", 2: "", 3: "", 4: "plain text", 5: "open tags"}
 
 
+def test_page_text_outside_the_only_article_element():
+    story = [prose(i, 40) for i in range(5)]
+    body = "".join(f"<p>{p}</p>" for p in story)
+    teaser = "<article><a href='/1'>Another story</a></article><ul><li><a href='/2'>Home</a><li><a href='/3'>News</a></ul>"
+    assert html_text.main_text(f"<body><div>{body}</div><div>{teaser}</div></body>") == " ".join(story)
+    assert html_text.main_text(f"<main><article>{body}</article><div><a href='/1'>Another story</a></div></main>") == " ".join(story)
+
+
 def test_urls_follow_the_longest_rule(spark):
     urls = {
         1: ("http://EXAMPLE.com/en/1", "example.com/en/", "block"), 2: ("https://www.example.com/en/?q=a://b/", "www.example.com/en/", "allow"),
