@@ -18,11 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimflow.session import stage
+
 #: Words whose presence in a URL marks it as unwanted when the model learns.
 SEED_WORDS = (
     "adult", "ads", "adserver", "bet", "bets", "betting", "casino", "doubleclick", "gambling", "loan", "malware",
     "phishing", "pills", "poker", "porn", "sex", "slots", "spam", "track", "tracker", "tracking", "viagra", "warez", "xxx",
 )
+#: The splitter knows the most frequent words, up to so many; the word model has no such bound.
 MODEL_WORDS = 200_000
 LONGEST_WORD = 24
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -87,20 +90,15 @@ def url_words(host: str, path: str, splitter: Splitter) -> list[str]:
 
 
 def word_counts(urls: DataFrame, min_count: int = 2) -> dict[str, int]:
-    """Counts of letter runs over all hosts and paths; the model keeps the ``MODEL_WORDS`` most frequent."""
+    """Counts of letter runs over all hosts and paths, of the ``MODEL_WORDS`` most frequent."""
     runs = F.explode(F.split(F.lower(F.concat_ws("/", "host", "path")), r"[^\p{L}]+"))
     counts = urls.select(runs.alias("word")).where("word <> ''").groupBy("word").agg(F.count("*").alias("n"))
     top = counts.where(F.col("n") >= min_count).orderBy(F.desc("n"), "word").limit(MODEL_WORDS)
     return {r["word"]: r["n"] for r in top.collect()}
 
 
-def learn(urls: DataFrame, seed_words: tuple[str, ...] = SEED_WORDS) -> tuple[dict[str, int], dict[str, float], float]:
-    """Word counts, log odds per word and prior log odds, from all rows of ``host, path``.
-
-    A seed word on its own would only repeat the list, so the model counts every
-    word of the URLs that hold one.  Tables without such URLs give odds that
-    block nothing but the seed words.
-    """
+def with_words(urls: DataFrame, seed_words: tuple[str, ...]) -> DataFrame:
+    """``page_id, host, path`` with the distinct ``words`` of each row; ``bad`` where a seed word is among them."""
     counts = word_counts(urls)
     for w in seed_words:
         counts.setdefault(w, 1)
@@ -109,28 +107,29 @@ def learn(urls: DataFrame, seed_words: tuple[str, ...] = SEED_WORDS) -> tuple[di
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = Splitter(counts)
         for batch in batches:
-            words, bad = [], []
-            for host, path in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = url_words(host, path, splitter)
-                words.append([*set(found), ""])
-                bad.append(int(any(w.lstrip("/") in bad_words for w in found)))
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.list_(pa.string())), pa.array(bad, pa.int64())], names=["words", "bad"])
-
-    seen = (
-        urls.select("host", "path").mapInArrow(run, "words array<string>, bad long")
-        .select(F.explode("words").alias("word"), "bad")
-        .groupBy("word").agg(F.sum("bad").alias("bad"), F.count("*").alias("n"))
-        .orderBy(F.desc("n"), "word").limit(MODEL_WORDS).collect()
-    )
-    by_word = {r["word"]: (r["bad"], r["n"] - r["bad"]) for r in seen}
-    bad, good = by_word.pop("", (0, 0))  # the empty word is in every URL
-    for w in seed_words:
-        b, g = by_word.get(w, (0, 0))
-        by_word[w] = (b + 1, g)
-    kinds = len(by_word) or 1
-    all_bad, all_good = (sum(v[k] for v in by_word.values()) + kinds for k in (0, 1))
-    odds = {w: math.log((b + 1) / all_bad) - math.log((g + 1) / all_good) for w, (b, g) in by_word.items()}
-    return counts, odds, math.log((bad + 1) / (good + 1))
+            words = [sorted(set(url_words(h, p, splitter))) for h, p in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+            bad = [any(w.lstrip("/") in bad_words for w in found) for found in words]
+            columns = [*batch.columns, pa.array(words, pa.list_(pa.string())), pa.array(bad, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, names=["page_id", "host", "path", "words", "bad"])
+
+    return urls.mapInArrow(run, "page_id long, host string, path string, words array<string>, bad boolean")
+
+
+def learn(urls: DataFrame, seed_words: tuple[str, ...] = SEED_WORDS) -> tuple[DataFrame, float]:
+    """``word, odds`` with the log odds of every word, and the prior log odds, from all rows of ``words, bad``.
+
+    A seed word on its own would only repeat the list, so the model counts every
+    word of the URLs that hold one.  Tables without such URLs give odds that
+    block nothing but the seed words.
+    """
+    seeds = urls.sparkSession.createDataFrame([(w, True) for w in seed_words], "word string, bad boolean")
+    seen = urls.select(F.explode("words").alias("word"), "bad").unionByName(seeds)
+    is_bad, is_good = F.count_if(F.col("bad")), F.count_if(~F.col("bad"))
+    counts, _ = stage(seen.groupBy("word").agg(is_bad.alias("n_bad"), is_good.alias("n_good")), "url-word-counts")
+    kinds, all_bad, all_good = counts.agg(F.count("*"), F.sum("n_bad"), F.sum("n_good")).first()
+    share = lambda n, total: F.log((F.col(n) + 1) / F.lit(float((total or 0) + (kinds or 1))))
+    bad, good = urls.agg(is_bad, is_good).first()
+    return counts.select("word", (share("n_bad", all_bad) - share("n_good", all_good)).alias("odds")), math.log((bad + 1) / (good + 1))
 
 
 def judge(pages: DataFrame, rules: dict[str, str], seed_words: tuple[str, ...] = SEED_WORDS) -> DataFrame:
@@ -143,20 +142,12 @@ def judge(pages: DataFrame, rules: dict[str, str], seed_words: tuple[str, ...] =
     repeated results; an empty table gives an empty one.
     """
     urls = pages.select(F.col("page_id").cast("long"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    counts, odds, prior = learn(urls, seed_words)
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = Splitter(counts)
-        for batch in batches:
-            score = []
-            for host, path in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                found = set(url_words(host, path, splitter))
-                x = prior + sum(odds.get(w, 0.0) for w in found)
-                score.append(1.0 / (1.0 + math.exp(-max(-60.0, min(60.0, x)))) if found else 0.0)
-            columns = [*batch.columns, pa.array(score, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["page_id", "host", "path", "score"])
-
-    scored = urls.mapInArrow(run, "page_id long, host string, path string, score double")
+    words, _ = stage(with_words(urls, seed_words).withColumn("row", F.monotonically_increasing_id()), "url-words")
+    odds, prior = learn(words, seed_words)
+    sums = words.select("row", F.explode("words").alias("word")).join(odds, "word").groupBy("row").agg(F.sum("odds").alias("odds"))
+    x = F.greatest(F.lit(-60.0), F.least(F.lit(60.0), F.col("odds") + F.lit(prior)))
+    score = F.when(F.col("odds").isNull(), 0.0).otherwise(1.0 / (1.0 + F.exp(-x)))  # null: a URL without words
+    scored = words.join(sums, "row", "left").withColumn("score", score)
     scored = scored.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules))
     verdict = F.when(F.col("score") >= 0.5, "block").otherwise("allow")
     for rule, said in rules.items():

@@ -219,6 +219,16 @@ def test_word_model_blocks_joined_names(spark):
     assert all(found[i] == ("allow" if i < len(good) else "block") for i in range(n))
 
 
+def test_rare_words_count_in_the_word_model(spark, monkeypatch):
+    urls = [f"http://{a}.org/{b}" for a in ("garden", "river", "history") for b in ("news", "about", "tools")] * 5
+    urls += ["http://casino.org/quince", "http://casino.org/quince", "http://melon.org/quince", "http://melon.org/fig"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    scores = lambda: {r.page_id: r.score for r in url_filter.judge(pages, {}).collect()}
+    whole = scores()
+    monkeypatch.setattr(url_filter, "MODEL_WORDS", 4)
+    assert scores() == pytest.approx(whole)
+
+
 def test_splitter_finds_words():
     s = url_filter.Splitter({"cheap": 50, "pills": 40, "heap": 5, "pill": 5, "s": 1})
     assert s.split("cheappills") == ("cheap", "pills") and s.split("qzx") == ("qzx",) and s.split("") == ()
