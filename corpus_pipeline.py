@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from dimflow.llm import jobs, mixing, packing, quality, repeated_text, similar_texts
 from dimflow.session import new_run_dir
 
+#: Bytes from which a repeated passage is cut; 51 words of running text have about 310, and rarely under this.
+PASSAGE_BYTES = 240
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality model accepts."""
@@ -25,7 +28,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that occur more than once."""
-    return repeated_text.without_repeats(docs)
+    return repeated_text.without_repeats(docs, PASSAGE_BYTES)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """Find and remove passages that occur more than once in a corpus, byte for byte.
 
 Every position of every text starts a suffix; a passage repeats where two
-suffixes agree in their first ``LENGTH`` bytes.  Suffixes are dealt into buckets
-by content: the bucket is the 64-byte string with the least hash among those in
-the suffix's first ``LENGTH`` bytes.  Equal passages fall into the same bucket, and
-neighbouring suffixes mostly share one, so a bucket's suffixes come in ranges of
-about 170 and one row describes a range.
+suffixes agree in their first ``length`` bytes, 400 by default.  Suffixes are dealt
+into buckets by content: the bucket is the 64-byte string with the least hash among
+those in the suffix's first ``length`` bytes.  Equal passages fall into the same bucket,
+and neighbouring suffixes mostly share one, so a bucket's suffixes come in ranges
+(of about 170 for 400 bytes) and one row describes a range.
 
 Ranges settle step by step, with less text each time.  A bucket with one range
 repeats nothing.  Ranges that are equal as a whole repeat everywhere.  Only ranges at
@@ -30,7 +30,6 @@ from dimflow.session import stage
 
 LENGTH = 400
 GRAM = 64
-WIDTH = LENGTH - GRAM + 1
 #: Any two positions, moved by the same number of steps under ``PERIOD``, fall on these remainders.
 COVER, PERIOD = (0, 1, 3), 7
 #: Buckets with more distinct ranges than this are sorted by all tasks together.
@@ -43,10 +42,10 @@ def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def names(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit names of the strings of ``GRAM`` and of ``LENGTH`` bytes at each position where they fit."""
+def names(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit names of the strings of ``GRAM`` and of ``length`` bytes at each position where they fit."""
     n = len(raw)
-    if n < LENGTH:
+    if n < length:
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     level = np.empty(n - 7, np.uint64)
     for k in range(8):
@@ -54,13 +53,12 @@ def names(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
         level[k::8] = part
     by_size = {8: level}
     size = 8
-    while size < 256:
+    while 2 * size <= length:
         level = _mix(level[:-size], level[size:])
         size *= 2
         by_size[size] = level
-    last = n - LENGTH + 1
-    long = _mix(_mix(by_size[256][:last], by_size[128][256 : 256 + last]), by_size[16][384 : 384 + last])
-    return by_size[GRAM], long
+    # Two strings of the largest size, at the start and at the end, cover the whole.
+    return by_size[GRAM], _mix(level[: n - length + 1], level[length - size :])
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -101,8 +99,8 @@ def _rank(values: np.ndarray) -> np.ndarray:
     return np.unique(values, return_inverse=True)[1].astype(np.uint64)
 
 
-def cover_ranks(words: np.ndarray) -> np.ndarray:
-    """For each sampled position, the rank of the ``LENGTH - PERIOD - 1`` bytes from there; 0 elsewhere.
+def cover_ranks(words: np.ndarray, periods: int) -> np.ndarray:
+    """For each sampled position, the rank of the ``periods * PERIOD`` bytes from there; 0 elsewhere.
 
     A sampled position stays one when moved by ``PERIOD``, so ranks of strings
     of twice the length follow from pairs of ranks.
@@ -115,7 +113,7 @@ def cover_ranks(words: np.ndarray) -> np.ndarray:
         pairs = [(x << np.uint64(32)) | np.append(y[step:], np.zeros(min(step, len(y)), np.uint64)) for x, y in zip(a, b)]
         return np.split(_rank(np.concatenate(pairs)), cuts)
 
-    periods, size = (LENGTH - 8) // PERIOD, 1
+    size = 1
     while 2 * size <= periods:
         by_size[2 * size] = joined(by_size[size], by_size[size], size)
         size *= 2
@@ -129,11 +127,14 @@ def cover_ranks(words: np.ndarray) -> np.ndarray:
     return found
 
 
-def repeated_suffixes(raw: bytes, at: np.ndarray) -> np.ndarray:
-    """Which of the suffixes at these positions agree with another of them in ``LENGTH`` bytes."""
+def repeated_suffixes(raw: bytes, at: np.ndarray, length: int = LENGTH) -> np.ndarray:
+    """Which of the suffixes at these positions agree with another of them in ``length`` bytes."""
     words = _words(raw)
-    ranks = cover_ranks(words)
-    ends = _rank((_rank(words[at]) << np.uint64(32)) | _rank(words[at + LENGTH - 8]))
+    periods = (length - PERIOD + 1) // PERIOD  # as many as fit after any step to the cover
+    ranks = cover_ranks(words, periods)
+    ends = _rank((_rank(words[at]) << np.uint64(32)) | _rank(words[at + length - 8]))
+    if periods * PERIOD < length - 8:  # a few bytes before the last eight are in neither
+        ends = _rank((ends << np.uint64(32)) | _rank(words[at + length - 16]))
     again = np.zeros(len(at), bool)
     for step in range(PERIOD):  # suffixes that reach the cover after as many bytes compare by what follows there
         mine = np.flatnonzero(np.isin((at + step) % PERIOD, COVER))
@@ -141,19 +142,20 @@ def repeated_suffixes(raw: bytes, at: np.ndarray) -> np.ndarray:
     return again
 
 
-def _ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ranges(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Per text: its ranges of suffixes with bucket and name, and, without a bucket, what repeats inside the text."""
+    width = length - GRAM + 1
     for batch in batches:
         out: list[list[np.ndarray]] = [[] for _ in range(6)]
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            grams, long = names((text.as_py() or "").encode("utf-8", "replace"))
+            grams, long = names((text.as_py() or "").encode("utf-8", "replace"), length)
             if not len(long):
                 continue
-            bucket = _least(grams, WIDTH)
+            bucket = _least(grams, width)
             starts = np.append(0, np.flatnonzero(bucket[1:] != bucket[:-1]) + 1)
             ends = np.append(starts[1:], len(long))
-            if (ends - starts > WIDTH).any():  # periodic text: no range is longer than the names of its ends reach
-                starts = np.concatenate([np.arange(a, b, WIDTH) for a, b in zip(starts, ends)])
+            if (ends - starts > width).any():  # periodic text: no range is longer than the names of its ends reach
+                starts = np.concatenate([np.arange(a, b, width) for a, b in zip(starts, ends)])
                 ends = np.append(starts[1:], len(long))
             name = _mix(long[starts], long[ends - 1]) + (ends - starts).astype(np.uint64)
             inner, inner_end = _spans(_repeats(long))
@@ -170,33 +172,33 @@ def _ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], names=["doc_id", "key", "name", "start", "end", "done"])
 
 
-def _contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contexts(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The text that each range's suffixes read."""
     for batch in batches:
         out = []
         for doc_id, text, found in zip(*(batch.column(i) for i in range(3))):
             raw = (text.as_py() or "").encode("utf-8", "replace")
-            out.extend((r["key"], doc_id.as_py(), r["start"], r["settled"], r["large"], raw[r["start"] : r["end"] + LENGTH - 1]) for r in found.as_py())
+            out.extend((r["key"], doc_id.as_py(), r["start"], r["settled"], r["large"], raw[r["start"] : r["end"] + length - 1]) for r in found.as_py())
         kinds = (pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.bool_(), pa.binary())
         columns = [pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 6, kinds)]
         yield pa.RecordBatch.from_arrays(columns, names=["key", "doc_id", "start", "settled", "large", "context"])
 
 
-def _suffixes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _suffixes(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, position within the row's range, and position in the joined texts of every suffix of some contexts."""
-    size = np.array([len(t) - LENGTH + 1 for t in texts], np.int64)
-    first = np.cumsum(size + LENGTH - 1) - (size + LENGTH - 1)
+    size = np.array([len(t) - length + 1 for t in texts], np.int64)
+    first = np.cumsum(size + length - 1) - (size + length - 1)
     row = np.repeat(np.arange(len(texts)), size)
     at = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
     return row, at, first[row] + at
 
 
-def _sort_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sort_buckets(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of whole buckets; out come the runs that repeat in ranges not yet settled."""
     for table in runs(batches):
         texts = table.column("context").to_pylist()
-        row, at, place = _suffixes(texts)
-        again = repeated_suffixes(b"".join(texts), place) & ~np.asarray(table.column("settled").to_numpy(), bool)[row]
+        row, at, place = _suffixes(texts, length)
+        again = repeated_suffixes(b"".join(texts), place, length) & ~np.asarray(table.column("settled").to_numpy(), bool)[row]
         row, at = row[again], at[again]
         if not len(row):
             continue
@@ -208,28 +210,30 @@ def _sort_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "start", "end"])
 
 
-def _list_suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_suffixes(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(0, batch.num_rows, 500):
             part = batch.slice(i, 500)
             texts = part.column("context").to_pylist()
-            row, at, place = _suffixes(texts)
-            name = names(b"".join(texts))[1][place]
+            row, at, place = _suffixes(texts, length)
+            name = names(b"".join(texts), length)[1][place]
             columns = [part.column(k).to_numpy(zero_copy_only=False)[row] for k in range(4)]
             columns[2] = (columns[2] + at).astype(np.int32)
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, name.view(np.int64))], names=["key", "doc_id", "start", "settled", "name"])
 
 
-def repeated_starts(docs: DataFrame) -> DataFrame:
-    """``doc_id, start, end``: positions from ``start`` to before ``end`` start a passage that occurs elsewhere.
+def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``doc_id, start, end``: positions from ``start`` to before ``end`` start ``length`` bytes that occur elsewhere.
 
     ``docs`` has ``doc_id`` and ``text``; rows that repeat an id must repeat its
     text, and a null id becomes a hash of the text.  Positions count bytes of the text
     in UTF-8.  The result has few rows per text; they may overlap.
     """
+    if length < GRAM:
+        raise ValueError(f"passages have at least {GRAM} bytes, not {length}")
     texts = docs.select(row_id().alias("doc_id"), F.col("text").cast("string"))
     span = ("doc_id", "start", "end")
-    ranges, _ = stage(texts.mapInArrow(_ranges, "doc_id long, key long, name long, start int, end int, done boolean"), "repeats-ranges")
+    ranges, _ = stage(texts.mapInArrow(lambda b: _ranges(b, length), "doc_id long, key long, name long, start int, end int, done boolean"), "repeats-ranges")
     open_ranges = ranges.where("NOT done").drop("done")
     buckets = open_ranges.groupBy("key").agg(F.count("*").alias("n"), (F.min("name") == F.max("name")).alias("alike"))
     buckets, _ = stage(buckets.where("n > 1").drop("n"), "repeats-buckets")
@@ -243,13 +247,13 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
         F.collect_list(F.struct("key", "one.start", "one.end", (F.col("n") > 1).alias("settled"), "large")).alias("found")
     )
     contexts = texts.join(asked, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "found").mapInArrow(
-        _contexts, "key long, doc_id long, start int, settled boolean, large boolean, context binary"
+        lambda b: _contexts(b, length), "key long, doc_id long, start int, settled boolean, large boolean, context binary"
     )
     contexts, _ = stage(contexts, "repeats-contexts")
     small = contexts.where("NOT large").repartition("key").sortWithinPartitions("key")
-    edges = small.mapInArrow(_sort_buckets, "doc_id long, start int, end int")
+    edges = small.mapInArrow(lambda b: _sort_buckets(b, length), "doc_id long, start int, end int")
     listed = contexts.where("large").select("key", "doc_id", "start", "settled", "context").mapInArrow(
-        _list_suffixes, "key long, doc_id long, start int, settled boolean, name long"
+        lambda b: _list_suffixes(b, length), "key long, doc_id long, start int, settled boolean, name long"
     )
     again = listed.groupBy("key", "name").agg(F.count("*").alias("n")).where("n > 1").select("key", "name")
     more = listed.where("NOT settled").join(again, ["key", "name"]).select("doc_id", "start", (F.col("start") + 1).alias("end"))
@@ -260,9 +264,9 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     return found
 
 
-def _cut(raw: bytes, found: list[dict]) -> tuple[bytes, int, int]:
+def _cut(raw: bytes, found: list[dict], length: int) -> tuple[bytes, int, int]:
     """What is left of a text, the number of bytes removed and of the places they were in."""
-    cover = sorted((r["start"], min(len(raw), r["end"] + LENGTH - 1)) for r in found)
+    cover = sorted((r["start"], min(len(raw), r["end"] + length - 1)) for r in found)
     kept, at, removed, spans, reach = [], 0, 0, 0, -1
     for start, end in cover:
         if start > reach:
@@ -274,21 +278,21 @@ def _cut(raw: bytes, found: list[dict]) -> tuple[bytes, int, int]:
     return b"".join(kept), removed, spans
 
 
-def _with_spans(rows: DataFrame, docs: DataFrame) -> DataFrame:
+def _with_spans(rows: DataFrame, docs: DataFrame, length: int) -> DataFrame:
     """``rows`` with what repeats in each text as a last column; null where nothing does."""
     key, found = unused(rows.columns, "_id"), unused(rows.columns, "_spans")
-    spans = repeated_starts(docs).groupBy(F.col("doc_id").alias(key)).agg(F.collect_list(F.struct("start", "end")).alias(found))
+    spans = repeated_starts(docs, length).groupBy(F.col("doc_id").alias(key)).agg(F.collect_list(F.struct("start", "end")).alias(found))
     return rows.join(spans, row_id() == F.col(key), "left").select(*rows.columns, found)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Cut every passage of ``LENGTH`` bytes that occurs more than once, at all its places.
+def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Cut every passage of ``length`` bytes that occurs more than once, at all its places.
 
     Per row of ``doc_id, text``: ``doc_id, n_bytes, n_removed, n_spans,
     kept_sha256``.  Passages are sought in the input as it is, across all texts
     and within each; they never span two texts, and may overlap.
 
-    Null texts count as empty; texts under ``LENGTH`` bytes stay whole.  Repeated
+    Null texts count as empty; texts under ``length`` bytes stay whole.  Repeated
     rows repeat each other's passages.  An empty table gives an empty result.
     """
 
@@ -297,18 +301,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             out = []
             for text, spans in zip(batch.column(1), batch.column(2)):
                 raw = (text.as_py() or "").encode("utf-8", "replace")
-                kept, removed, places = _cut(raw, spans.as_py() or [])
+                kept, removed, places = _cut(raw, spans.as_py() or [], length)
                 out.append((len(raw), removed, places, hashlib.sha256(kept).hexdigest()))
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string())
             columns = [pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 4, kinds)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return _with_spans(texts, docs).mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return _with_spans(texts, docs, length).mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut from ``text``, ``n_chars`` (if there) to match, and other columns unchanged.
+def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``docs`` with repeated passages of ``length`` bytes or more cut from ``text``, ``n_chars`` (if there) to match, and other columns unchanged.
 
     Characters cut in half are dropped.
     """
@@ -320,7 +324,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             texts, spans = columns["text"].to_pylist(), batch.column(len(names))
             changed = [i for i, s in enumerate(spans) if s.is_valid]
             for i in changed:
-                texts[i] = _cut(texts[i].encode("utf-8", "replace"), spans[i].as_py())[0].decode("utf-8", "ignore")
+                texts[i] = _cut(texts[i].encode("utf-8", "replace"), spans[i].as_py(), length)[0].decode("utf-8", "ignore")
             columns["text"] = pa.array(texts, columns["text"].type)
             if "n_chars" in columns:
                 sizes = columns["n_chars"].to_pylist()
@@ -329,4 +333,4 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 columns["n_chars"] = pa.array(sizes, columns["n_chars"].type)
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=names)
 
-    return _with_spans(docs, docs).mapInArrow(run, docs.schema)
+    return _with_spans(docs, docs, length).mapInArrow(run, docs.schema)

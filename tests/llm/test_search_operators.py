@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dimflow.llm import html_text, jobs, repeated_text, similar_texts, url_filter, vector_search
 from dimflow.llm.grouping import components
 from tests.llm.test_text_operators import prose
@@ -136,6 +137,40 @@ def test_columns_named_like_helper_columns_stay(spark):
     assert sorted(map(tuple, repeated_text.without_repeats(docs).collect())) == [(1, "", 1, 2, 3), (2, "", 4, 5, 6)]
 
 
+@pytest.mark.parametrize("length", [64, 240, 311])
+def test_repeated_passages_of_other_lengths(spark, monkeypatch, length):
+    monkeypatch.setattr(repeated_text, "LARGE_BUCKET", 20)
+    r = random.Random(length)
+    shared = [prose(i, 60) for i in range(4)]
+    texts = {i: prose(100 + i, r.randint(1, 40)) + " é " + r.choice(shared)[r.randrange(150) :] + prose(200 + i, 20) for i in range(40)}
+    texts |= {50: "ab" * 400, 51: shared[0][:length], 52: shared[0][1:length], 53: "ñ" * length}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {x.doc_id: (x.n_bytes, x.n_removed, x.n_spans, x.kept_sha256) for x in repeated_text.remove_repeats(docs, length).collect()}
+    assert found == brute_cut(texts, length)
+
+
+@pytest.mark.parametrize("length", range(64, 78))
+def test_suffixes_of_any_length_match_a_full_comparison(length):
+    r = random.Random(length)
+    part = bytes(r.choices(b"ab", k=300))
+    changed = [part[:k] + b"c" + part[k + 1 :] for k in range(100, 200, 9)]
+    raw = part + b"".join(changed)
+    at = np.arange(len(raw) - length + 1)
+    seen = Counter(raw[i : i + length] for i in at)
+    assert repeated_text.repeated_suffixes(raw, at, length).tolist() == [seen[raw[i : i + length]] > 1 for i in at]
+
+
+def test_corpus_loses_repeated_passages_of_51_words(spark):
+    shared = ("the old mill by the river was sold to a young family who wanted to bake their own bread and so they cleaned "
+              "the stones and mended the wheel until one bright morning in early spring the first flour fell into the white "
+              "sacks and people came from every village nearby to taste it")
+    shared = " ".join(shared.split()[:51])
+    assert len(shared.split()) == 51 and len(shared) < 400
+    docs = spark.createDataFrame([(i, f"{prose(i, 80)} {shared} {prose(10 + i, 80)}") for i in range(2)], "doc_id long, text string")
+    cut = corpus_pipeline.distinct_passages(spark, docs, "").collect()
+    assert len(cut) == 2 and not any("old mill" in r.text or "village" in r.text for r in cut)
+
+
 def test_repeated_passages_of_nothing(spark):
     assert repeated_text.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
