@@ -36,25 +36,27 @@ def learn_dictionaries(labelled: DataFrame, seed: int = 5) -> dict[str, bytes]:
     """One dictionary per language from rows of ``doc_id, text, lang``.
 
     Takes a fixed-size sample: ``SAMPLE_DOCS`` documents per language, of a
-    length within ``SAMPLE_CHARS`` (languages that have none of that length take
-    part with what they have up to the upper bound), in the order of a hash.
-    Null languages and empty texts teach nothing.
+    length within ``SAMPLE_CHARS`` (languages that have too few of that length
+    take part with shorter ones too, then with longer ones), in the order of a
+    hash.  Null languages and empty texts teach nothing.
     """
     n = F.length("text")
-    usable = labelled.where(F.col("lang").isNotNull() & n.between(1, SAMPLE_CHARS[1]))
-    order = Window.partitionBy("lang").orderBy(n < SAMPLE_CHARS[0], F.xxhash64(F.lit(seed), "doc_id"), "text")
-    rows = (
-        usable.select("lang", "text", F.row_number().over(order).alias("_k")).where(F.col("_k") <= SAMPLE_DOCS).collect()
-    )
-    texts: dict[str, list[str]] = {}
-    for r in sorted(rows, key=lambda r: (r["lang"], r["_k"])):
-        texts.setdefault(r["lang"], []).append(letters(r["text"]))
+    usable = labelled.where(F.col("lang").isNotNull() & (n > 0))
+    choice = F.when(n < SAMPLE_CHARS[0], 1).when(n > SAMPLE_CHARS[1], 2).otherwise(0)
+    order = Window.partitionBy("lang").orderBy(choice, F.xxhash64(F.lit(seed), "doc_id"), "text")
+    chosen = usable.select("lang", F.row_number().over(order).alias("_k"), "text").where(F.col("_k") <= SAMPLE_DOCS)
     # An equal share of each document: a long one must not fill the dictionary alone.
     share = 2 * DICTIONARY_BYTES // SAMPLE_DOCS
-    return {
-        lang: b" ".join(t.encode("utf-8", "replace")[:share] for t in found)[:DICTIONARY_BYTES]
-        for lang, found in texts.items()
-    }
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [letters(t.as_py()).encode("utf-8", "replace")[:share] for t in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(parts, pa.binary())], names=["lang", "_k", "part"])
+
+    parts: dict[str, list[bytes]] = {}
+    for r in sorted(chosen.mapInArrow(run, "lang string, _k int, part binary").collect(), key=lambda r: (r["lang"], r["_k"])):
+        parts.setdefault(r["lang"], []).append(bytes(r["part"]))
+    return {lang: b" ".join(found)[:DICTIONARY_BYTES] for lang, found in parts.items()}
 
 
 def _scores(texts: Iterable[str | None], dictionaries: dict[str, bytes]) -> Iterator[tuple[str, float, float]]:

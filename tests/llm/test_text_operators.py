@@ -219,3 +219,13 @@ def test_languages_on_held_out_texts(spark, odd_docs):
     mixed = spark.createDataFrame([(1, text(0) + " " + text(1))], "doc_id long, text string")
     assert language.identify(mixed, dictionaries, min_margin=0.9).first().lang_pred == "und"
     assert {r.lang_pred for r in language.identify(docs, {}).collect()} == {"und"}
+
+
+def test_languages_with_only_long_texts_are_learnt(spark):
+    words = {name: prose(seed, 60).split() for seed, name in enumerate(("aa", "bb"))}
+    text = lambda name, seed, n: " ".join(random.Random(seed).choices(words[name], k=n))
+    rows = [(i, text("aa", i, 50), "aa") for i in range(30)] + [(100 + i, text("bb", i, 5000), "bb") for i in range(3)]
+    assert min(len(t) for _, t, lang in rows if lang == "bb") > 20_000
+    dictionaries = language.learn_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    new = spark.createDataFrame([(1, text("aa", 500, 50)), (2, text("bb", 500, 50))], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language.identify(new, dictionaries).collect()} == {1: "aa", 2: "bb"}
