@@ -106,13 +106,13 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     :func:`quantised`).  Ties go to the smaller id.  Null vectors take no part;
     vectors of different lengths are not compared; a query with fewer than ``k``
     candidates gets them all.  Rows that repeat an id are never candidates for
-    that id, and repeat as candidates for others.
+    that id, and repeat as candidates for others; a repeated query is searched once.
 
     Queries and candidates meet in blocks: every pair of blocks is one row of an
     ordinary keyed join, so work spreads evenly and no side is broadcast whole.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), "vector").where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull())
-    asked = rows.where(is_query)
+    asked = rows.where(is_query).distinct()
     n_asked, n_rows = asked.count(), rows.count()
     query_blocks, groups = -(-n_asked // QUERY_BLOCK) or 1, 2 * -(-n_rows // BLOCK) or 1
     spread = F.monotonically_increasing_id() % groups

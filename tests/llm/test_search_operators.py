@@ -194,6 +194,12 @@ def test_top_k_matches_all_products(spark, monkeypatch, spread):
         assert found[q] == [(k + 1, i, -s) for k, (s, i) in enumerate(best)]
 
 
+def test_top_k_of_a_repeated_query(spark):
+    vectors = spark.createDataFrame([(0, [1, 1])] * 3 + [(i, [i, 0]) for i in range(1, 9)], "vec_id long, vector array<long>")
+    found = vector_search.top_k(vectors, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(0, k, 9 - k, 9 - k) for k in range(1, 6)]
+
+
 def test_top_k_of_few_vectors(spark):
     one = spark.createDataFrame([(50, [1]), (51, [2])], "vec_id long, vector array<long>")
     assert [tuple(r) for r in vector_search.top_k(one, F.col("vec_id") == 50).collect()] == [(50, 1, 51, 2)]
