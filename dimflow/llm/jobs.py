@@ -16,11 +16,13 @@ from dimflow.llm import (
     quality,
     repeated_text,
     similar_texts,
+    toxicity,
     url_filter,
     vector_search,
 )
 
 QUALITY_THRESHOLD = 0.7
+TOXICITY_THRESHOLD = 0.7
 URL_RULES = {
     "com/": "allow",
     "example.com/en/": "block",
@@ -110,3 +112,14 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document is text that occurs more than once, and a digest of the rest."""
     return repeated_text.remove_repeats(read(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; a third, by a checksum of the id, is held out from learning."""
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = read(spark, folder, "documents")
+    labels = read(spark, folder, "labels").where(~unseen).select("doc_id", F.col("toxic").alias("label"))
+    chosen = quality.sample(labels.distinct()).select(F.col("doc_id").alias("_id"), "label")
+    known = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).drop("_id")
+    scored = toxicity.score(docs, toxicity.train(known))
+    return scored.select("doc_id", unseen.alias("held_out"), "score", (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted"))
