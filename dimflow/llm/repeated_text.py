@@ -22,10 +22,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.llm.grouping import row_id, runs, unused
+from dimflow.llm.grouping import bounds, row_id, runs, unused
 from dimflow.session import stage
 
 LENGTH = 400
@@ -33,7 +34,9 @@ GRAM = 64
 #: Any two positions, moved by the same number of steps under ``PERIOD``, fall on these remainders.
 COVER, PERIOD = (0, 1, 3), 7
 #: Buckets with more distinct ranges than this are sorted by all tasks together.
-LARGE_BUCKET = 8192
+LARGE_BUCKET = 4096
+#: Small buckets are sorted together up to about so much text; sorting takes some 50 times as much memory.
+SORTED_BYTES = 2_000_000
 
 
 def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -193,9 +196,20 @@ def _suffixes(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray,
     return row, at, first[row] + at
 
 
+def _portions(table: pa.Table) -> Iterator[pa.Table]:
+    """A table of whole buckets, cut between buckets into portions of about ``SORTED_BYTES`` or one bucket each."""
+    size = np.append(0, np.cumsum(pc.binary_length(table.column("context")).to_numpy()))
+    start = 0
+    for first, end in bounds(table.column("key").to_numpy()):
+        if first > start and size[end] - size[start] > SORTED_BYTES:
+            yield table.slice(start, first - start)
+            start = first
+    yield table.slice(start)
+
+
 def _sort_buckets(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of whole buckets; out come the runs that repeat in ranges not yet settled."""
-    for table in runs(batches):
+    for table in (portion for whole in runs(batches) for portion in _portions(whole)):
         texts = table.column("context").to_pylist()
         row, at, place = _suffixes(texts, length)
         again = repeated_suffixes(b"".join(texts), place, length) & ~np.asarray(table.column("settled").to_numpy(), bool)[row]

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +112,24 @@ def test_repeated_passages_match_a_full_comparison(spark, monkeypatch, large):
     assert cut[52].text == texts[52] and cut[50].text is None and cut[54].n_chars == len(cut[54].text)
 
 
+def test_sorting_memory_does_not_grow_with_the_batch():
+    r = random.Random(6)
+
+    def peak(ranges: int, per_bucket: int) -> int:
+        batch = pa.RecordBatch.from_pydict({
+            "key": [i // per_bucket for i in range(ranges)], "doc_id": list(range(ranges)), "start": pa.array([0] * ranges, pa.int32()),
+            "settled": [False] * ranges, "large": [False] * ranges, "context": [r.randbytes(560) for _ in range(ranges)],
+        })
+        tracemalloc.start()
+        assert not list(repeated_text._sort_buckets([batch], 400))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(24_000, 4) < 1.3 * peak(6_000, 4) < 200e6
+    assert peak(2 * repeated_text.LARGE_BUCKET, repeated_text.LARGE_BUCKET) < 300e6
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_cover_ranks_find_the_same_repeats_as_a_full_comparison(seed):
     r = random.Random(seed)
