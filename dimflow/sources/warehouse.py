@@ -8,6 +8,10 @@ table readable, a repeated load never doubles rows, and storage never holds
 more than two copies.  Dropping a table adds a marker too; the next write
 reuses its space.  Any later run finds the same state in the markers.
 
+A table can also take change feeds (:meth:`Warehouse.apply`).  They are stored
+beside the copy in use, and readers see the table with its changes.  After
+``MAX_FEEDS`` of them, the next one is written together with the table as a new copy.
+
 Row counts are observed during the write itself (``DataFrame.observe``), so
 counting never reads the input a second time.
 """
@@ -15,14 +19,19 @@ counting never reads the input a second time.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from dimflow.operators.changes import apply_changes
+
 LAYERS = ("src", "stg", "prd")
 COPIES = ("copy_0", "copy_1")
 DROPPED = "dropped"
+FEED = "changes_"
+MAX_FEEDS = 8
 
 
 @dataclass(frozen=True)
@@ -137,10 +146,16 @@ class Warehouse:
         return bool(markers) and markers[-1][1] != DROPPED
 
     def copy_path(self, layer: str, name: str) -> str:
-        """The Parquet folder that holds the table's rows now."""
+        """The Parquet folder of the copy in use, without changes applied since."""
+        return self._folders(layer, name)[0]
+
+    def _folders(self, layer: str, name: str) -> list[str]:
+        """The folder of the copy in use, and those of the feeds applied to it, oldest first."""
         if not self.exists(layer, name):
             raise FileNotFoundError(f"{self.table_name(layer, name)} is not stored under {self.root}")
-        return f"{self.path(layer, name)}/{self._markers(layer, name)[-1][1]}"
+        states = [state for _, state in self._markers(layer, name)]
+        start = max(i for i, state in enumerate(states) if state in COPIES)
+        return [f"{self.path(layer, name)}/{state}" for state in states[start:]]
 
     def committed_at(self, layer: str, name: str) -> int | None:
         """When ``<layer>_<name>`` was last written, in epoch milliseconds; ``None`` if it is not stored."""
@@ -156,7 +171,13 @@ class Warehouse:
         return [self.table_name(layer, name) for layer, name in split if self.exists(layer, name)]
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.copy_path(layer, name))
+        copy, *feeds = [self.spark.read.parquet(folder) for folder in self._folders(layer, name)]
+        return apply_changes(copy, feeds, self._feed_keys(feeds[0]) if feeds else ())
+
+    @staticmethod
+    def _feed_keys(feed: DataFrame) -> list[str]:
+        """A feed's key columns are marked in its own schema."""
+        return [f.name for f in feed.schema if f.metadata.get("key")]
 
     def check_not_input(self, df: DataFrame, layer: str, name: str) -> None:
         """Refuse a write whose target table is also read by ``df``."""
@@ -167,13 +188,35 @@ class Warehouse:
     def write(self, df: DataFrame, layer: str, name: str) -> WriteReport:
         """Replace ``<layer>_<name>`` with ``df`` and report the rows written."""
         self.check_not_input(df, layer, name)
-        last = next((state for _, state in reversed(self._markers(layer, name)) if state != DROPPED), COPIES[1])
+        return self.replace(df, layer, name)
+
+    def replace(self, df: DataFrame, layer: str, name: str) -> WriteReport:
+        """Like :meth:`write`, but ``df`` may read the table as it is now: the copy in use is only read."""
+        last = next((state for _, state in reversed(self._markers(layer, name)) if state in COPIES), COPIES[1])
         copy = COPIES[1 - COPIES.index(last)]
         path = f"{self.path(layer, name)}/{copy}"
         rows = write_counted(df, lambda d: d.write.mode("overwrite").parquet(path), self.table_name(layer, name))
         self._mark(layer, name, copy)
         return WriteReport(self.table_name(layer, name), layer, rows, "ok")
 
+    def apply(self, feed: DataFrame, layer: str, name: str, keys: Sequence[str]) -> WriteReport:
+        """Apply a change feed to a stored table and report the feed's rows; applying it again alters nothing.
+
+        The cost follows the feed, not the table, but for one in ``MAX_FEEDS`` that rewrites the table.
+        """
+        copy, *feeds = self._folders(layer, name)
+        stored = [self._feed_keys(self.spark.read.parquet(f)) for f in feeds[:1]]
+        if stored and stored != [[c for c in feed.columns if c in keys]]:
+            raise ValueError(f"{self.table_name(layer, name)} takes changes by {stored[0]}, not {list(keys)}")
+        if len(feeds) >= MAX_FEEDS:
+            self.replace(apply_changes(self.read(layer, name), [feed], keys), layer, name)
+            return WriteReport(self.table_name(layer, name), layer, feed.count(), "ok")
+        marked = feed.select(*[F.col(c).alias(c, metadata={"key": True}) if c in keys else c for c in feed.columns])
+        state = f"{FEED}{len(feeds)}"
+        rows = write_counted(marked, lambda d: d.write.mode("overwrite").parquet(f"{self.path(layer, name)}/{state}"), "changes")
+        self._mark(layer, name, state)
+        return WriteReport(self.table_name(layer, name), layer, rows, "ok")
+
     def drop(self, layer: str, name: str) -> bool:
         """Drop a stored table, also one of an earlier run; returns whether there was one.
 
