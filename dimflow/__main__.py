@@ -10,8 +10,8 @@ Commands:
 * ``reset``    - drop the listed layer tables, such as ``src_DimProduct``, also those of earlier runs.
 
 A source is a folder with one ``<table>.parquet`` extract per source table plus the
-``source_tables`` catalog, or a ``jdbc:`` URL.  ``refresh`` can also write to a ``jdbc:``
-URL.  Connection options are given as ``name=value``; passwords come from the environment
+``source_tables`` catalog, or a ``jdbc:`` URL.  The warehouse is a folder or a ``jdbc:`` URL,
+but for ``freshness``, which needs a folder.  Connection options are given as ``name=value``; passwords come from the environment
 variables ``SOURCE_DB_PASSWORD`` and ``WAREHOUSE_DB_PASSWORD``.  Run it with ``spark-submit`` on a cluster, or with ``python -m``
 for a local session.
 """
@@ -58,9 +58,6 @@ def _parser() -> argparse.ArgumentParser:
     refresh = sub.add_parser("refresh", help="land, clean and publish")
     refresh.add_argument("--source", required=True, help="folder of source extracts and the source_tables catalog, or a jdbc: URL")
     refresh.add_argument("--source-options", nargs="*", default=[], metavar="NAME=VALUE", help="JDBC options, such as user and driver")
-    refresh.add_argument("--warehouse", required=True, help="folder (any Hadoop path) or jdbc: URL for the src/stg/prd layer tables")
-    refresh.add_argument("--warehouse-options", nargs="*", default=[], metavar="NAME=VALUE")
-    refresh.add_argument("--warehouse-schema", default="public", help="database schema of the layer tables")
     refresh.add_argument("--schema", default=DEFAULT_SCHEMA, help="source schema to discover tables in")
     refresh.add_argument("--tables", nargs="*", default=list(ALLOW_LIST), help="allow-listed source table names")
     fresh = sub.add_parser("freshness", help="compare landed copies with the source catalog's change times")
@@ -70,12 +67,14 @@ def _parser() -> argparse.ArgumentParser:
     fresh.add_argument("--schema", default=DEFAULT_SCHEMA)
     fresh.add_argument("--tables", nargs="*", default=list(ALLOW_LIST))
     export = sub.add_parser("export", help="export landed tables as CSV folders")
-    export.add_argument("--warehouse", required=True)
     export.add_argument("--csv-root", required=True, help="root of the CSV export, e.g. an object-store path")
     export.add_argument("--tables", nargs="+", required=True)
     reset = sub.add_parser("reset", help="drop stored layer tables")
-    reset.add_argument("--warehouse", required=True)
     reset.add_argument("--tables", nargs="+", required=True, help="layer table names, such as src_DimProduct")
+    for command in (refresh, export, reset):
+        command.add_argument("--warehouse", required=True, help="folder (any Hadoop path) or jdbc: URL for the src/stg/prd layer tables")
+        command.add_argument("--warehouse-options", nargs="*", default=[], metavar="NAME=VALUE")
+        command.add_argument("--warehouse-schema", default="public", help="database schema of the layer tables")
     return parser
 
 
@@ -100,11 +99,11 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{r.schema_name}\t{r.table_name}\t{r.source_modified}\t{r.landed_at}\t{r.lag_seconds}\t{r.status}")
         return 2 if any(r.status in ("stale", "missing") for r in lines) else 0
     if args.command == "reset":
-        warehouse = Warehouse(spark, args.warehouse)
+        warehouse = open_warehouse(spark, args)
         for table in args.tables:
             print(f"{table}\t{'dropped' if warehouse.drop(*table.split('_', 1)) else 'missing'}")
         return 0
-    rows = export_landed(Warehouse(spark, args.warehouse), args.csv_root, args.tables)
+    rows = export_landed(open_warehouse(spark, args), args.csv_root, args.tables)
     for name, n in rows.items():
         print(f"{name}\t{n}")
     return 0

@@ -79,6 +79,26 @@ def slice_predicates(column: str, lower: int, upper: int, slices: int) -> list[s
     return preds
 
 
+def slice_starts_sql(table: str, column: str, slices: int) -> str:
+    """A query for the values at which ``slices`` slices of about equal size start.
+
+    The database counts its rows per value and cuts the running total, so only the
+    starts leave it.  Rows of one value stay together.
+    """
+    counts = f"SELECT {column} AS slice_key, CAST(count(*) AS bigint) AS n FROM {table} WHERE {column} IS NOT NULL GROUP BY {column}"
+    before = f"SELECT slice_key, sum(n) OVER (ORDER BY slice_key ROWS UNBOUNDED PRECEDING) - n AS rows_before, sum(n) OVER () AS n FROM ({counts}) c"
+    return f"SELECT min(slice_key) AS slice_start FROM ({before}) b GROUP BY floor(rows_before * {slices}.0 / n)"
+
+
+def start_predicates(column: str, starts: Sequence[int]) -> list[str]:
+    """SQL predicates for slices that start at these values; together they cover every row once, NULLs included."""
+    inner = sorted(starts)[1:]
+    if not inner:
+        return ["1 = 1"]
+    middle = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(inner, inner[1:])]
+    return [f"{column} < {inner[0]} OR {column} IS NULL", *middle, f"{column} >= {inner[-1]}"]
+
+
 class FileSource:
     """Source tables stored as Parquet files in one folder."""
 
@@ -140,7 +160,7 @@ class JdbcSource:
 
     Credentials travel as options and never inside the URL.  A table named in
     ``slice_columns`` is read by ``slices`` parallel queries, each over a range
-    of that numeric column, so landing it is not one task's work.
+    of that numeric column that holds about as many rows, so landing it is not one task's work.
     """
 
     def __init__(
@@ -179,16 +199,15 @@ class JdbcSource:
         found = {r.table_name for r in self.discover(allow_list, schema).select("table_name").distinct().collect()}
         return [name for name in allow_list if name in found]
 
-    def key_range(self, name: str, column: str) -> tuple[int, int]:
-        """The lowest and highest ``column`` value, computed by the database."""
-        lower, upper = self.run_sql(f"SELECT min({column}) AS lower_key, max({column}) AS upper_key FROM {self.schema}.{name}").first()
-        return int(lower or 0), int(upper or 0)
+    def slice_starts(self, name: str, column: str) -> list[int]:
+        """The ``column`` values at which equal slices of a table start, computed by the database."""
+        return [int(r[0]) for r in self.run_sql(slice_starts_sql(f"{self.schema}.{name}", column, self.slices)).collect()]
 
     def table(self, name: str) -> DataFrame:
         column = self.slice_columns.get(name)
         if column is None:
             return self._reader().option("dbtable", f"{self.schema}.{name}").load()
-        return self.read_sliced(name, column, *self.key_range(name, column), self.slices)
+        return self._read_by(name, start_predicates(column, self.slice_starts(name, column)))
 
     def query(self, name: str, columns: Sequence[str], condition: Column | str) -> DataFrame:
         """A filtering, projecting query; Spark hands both to the database."""
@@ -199,10 +218,8 @@ class JdbcSource:
         return self._reader().option("query", sql).load()
 
     def read_sliced(self, name: str, column: str, lower: int, upper: int, slices: int) -> DataFrame:
-        """One JDBC query per slice, run by as many tasks in parallel."""
-        return self.spark.read.jdbc(
-            self.url,
-            f"{self.schema}.{name}",
-            predicates=slice_predicates(column, lower, upper, slices),
-            properties=dict(self.options),
-        )
+        """One JDBC query per slice of equal width, run by as many tasks in parallel."""
+        return self._read_by(name, slice_predicates(column, lower, upper, slices))
+
+    def _read_by(self, name: str, predicates: list[str]) -> DataFrame:
+        return self.spark.read.jdbc(self.url, f"{self.schema}.{name}", predicates=predicates, properties=dict(self.options))

@@ -2,25 +2,32 @@
 
 It offers what the refresh uses of :class:`~dimflow.sources.warehouse.Warehouse`
 (read, write, exists, tables, drop), so the refresh runs unchanged against a
-database target; databases keep no commit times, so there is no freshness report.  Writes replace the table (drop and
-recreate, so the new schema wins) from every partition in parallel, capped
-at ``write_connections`` concurrent connections; the row count is observed
-during the write.  Reads can be split into parallel slices on a numeric
-column.  Credentials travel as options, never inside the URL.
-
-Table listing uses ``information_schema.tables``; dropping goes through a
-``JDBCTableCatalog`` registered on the session under ``catalog_name``.
+database target; databases keep no commit times, so there is no freshness report.
+
+A write fills a side table from every partition in parallel, capped at
+``write_connections`` concurrent connections.  It takes the table's place, new schema
+included, only once it holds exactly the rows that Spark observed: a task that
+is retried after its commit would otherwise double rows.  Old and new table change
+places in one transaction, so a failed write leaves the old table as it was.
+This needs a database with transactional DDL, such as PostgreSQL.
+
+Reads can be split into parallel slices on a numeric column.  Credentials travel
+as options, never inside the URL.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dimflow.sources.warehouse import SelfOverwriteError, Warehouse, WriteReport, write_counted
 
-JDBC_CATALOG_CLASS = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+SIDE = "__new"
+
+
+class IncompleteWrite(RuntimeError):
+    """Raised when a side table holds other than the rows written to it."""
 
 
 class JdbcWarehouse:
@@ -34,7 +41,6 @@ class JdbcWarehouse:
         schema: str = "public",
         write_connections: int = 16,
         batch_size: int = 10_000,
-        catalog_name: str = "dimflow_target",
     ):
         self.spark = spark
         self.url = url
@@ -42,8 +48,6 @@ class JdbcWarehouse:
         self.schema = schema
         self.write_connections = write_connections
         self.batch_size = batch_size
-        self.catalog_name = catalog_name
-        self._written: set[str] = set()
 
     table_name = staticmethod(Warehouse.table_name)
 
@@ -73,7 +77,7 @@ class JdbcWarehouse:
         )
         names = [r[0] for r in self._reader().option("query", query).load().collect()]
         layers = tuple(f"{layer}_" for layer in ("src", "stg", "prd"))
-        return sorted(n for n in names if n.lower().startswith(layers))
+        return sorted(n for n in names if n.lower().startswith(layers) and not n.lower().endswith(SIDE))
 
     def exists(self, layer: str, name: str) -> bool:
         wanted = self.table_name(layer, name).lower()
@@ -88,13 +92,14 @@ class JdbcWarehouse:
     def write(self, df: DataFrame, layer: str, name: str) -> WriteReport:
         """Replace the table with ``df`` (schema included) and report the rows written."""
         self.check_not_input(df, layer, name)
+        side = self.qualified(layer, name) + SIDE
 
         def save(d: DataFrame) -> None:
             (
                 d.write.format("jdbc")
                 .option("url", self.url)
                 .options(**self.options)
-                .option("dbtable", self.qualified(layer, name))
+                .option("dbtable", side)
                 .option("numPartitions", self.write_connections)
                 .option("batchsize", self.batch_size)
                 .option("truncate", "false")
@@ -103,34 +108,42 @@ class JdbcWarehouse:
             )
 
         rows = write_counted(df, save, self.table_name(layer, name))
-        self._written.add(self.table_name(layer, name))
+        found = self.count(side)
+        if found != rows:
+            raise IncompleteWrite(f"{side} holds {found} rows instead of {rows}; {self.table_name(layer, name)} was left as it is")
+        self.execute(self.swap_statements(layer, name))
         return WriteReport(self.table_name(layer, name), layer, rows, "ok")
 
-    def _catalog_settings(self) -> dict[str, str]:
-        key = f"spark.sql.catalog.{self.catalog_name}"
-        return {key: JDBC_CATALOG_CLASS, f"{key}.url": self.url, **{f"{key}.{k}": v for k, v in self.options.items()}}
+    def count(self, table: str) -> int:
+        """Rows of a table, counted by the database."""
+        return int(self._reader().option("query", f"SELECT count(*) AS n FROM {table}").load().first()[0])
+
+    def swap_statements(self, layer: str, name: str) -> list[str]:
+        """Put the side table in the table's place."""
+        table = self.qualified(layer, name)
+        return [f"DROP TABLE IF EXISTS {table}", f"ALTER TABLE {table}{SIDE} RENAME TO {self.table_name(layer, name)}"]
+
+    def execute(self, statements: Sequence[str]) -> None:
+        """Run statements in one transaction, over a connection of the options' driver."""
+        jvm = self.spark._jvm
+        jdbc = jvm.org.apache.spark.sql.execution.datasources.jdbc
+        options = jdbc.JDBCOptions(self.url, "none", jvm.PythonUtils.toScalaMap(self.options))
+        connection = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+        try:
+            connection.setAutoCommit(False)
+            statement = connection.createStatement()
+            for sql in statements:
+                statement.execute(sql)
+            connection.commit()
+        except Exception:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
 
     def drop(self, layer: str, name: str) -> bool:
-        """Drop a table this store wrote; a missing table is skipped.
-
-        The name is resolved against the catalog first, because a JDBC
-        catalog compares names case-sensitively.
-        """
-        table = self.table_name(layer, name)
-        present = [t for t in self.tables() if t.lower() == table.lower()]
-        if not present:
+        """Drop a layer table, also one of an earlier run; returns whether there was one."""
+        if not self.exists(layer, name):
             return False
-        if table not in self._written:
-            raise PermissionError(f"{table} was not written by this store; refusing to drop it")
-        settings = self._catalog_settings()
-        try:
-            for k, v in settings.items():
-                self.spark.conf.set(k, v)
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name}.{self.schema}.`{present[0]}`")
-        finally:
-            # The settings hold the password, so they last only for this statement.
-            for k in settings:
-                self.spark.conf.unset(k)
-        self._written.discard(table)
+        self.execute([f"DROP TABLE {self.qualified(layer, name)}"])
         return True
-

@@ -11,11 +11,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from dimflow import __main__ as cli
 from dimflow.__main__ import _parser, open_source
 from dimflow.session import work_root
-from dimflow.sources.catalog import FileSource, JdbcSource, discover, slice_predicates
+from dimflow.sources import jdbc_warehouse
+from dimflow.sources.catalog import FileSource, JdbcSource, discover, slice_predicates, slice_starts_sql, start_predicates
 from dimflow.sources.csv_export import export_csv, read_csv
+from dimflow.sources.jdbc_warehouse import JdbcWarehouse
 from dimflow.sources.warehouse import SelfOverwriteError, Warehouse
+from tests.conftest import duck_for
 
 
 def _slice_of(value, preds):
@@ -138,8 +142,6 @@ def test_partitioned_csv_export(spark, scratch):
 
 
 def test_jdbc_warehouse_names_follow_the_layer_rule(spark):
-    from dimflow.sources.jdbc_warehouse import JdbcWarehouse
-
     # Made-up connection settings; nothing connects in this test.
     wh = JdbcWarehouse(spark, "jdbc:postgresql://db.invalid:5432/dw", {"user": "u", "password": "p"}, schema="public")
     assert wh.qualified("stg", "DimProduct") == "public.stg_DimProduct"
@@ -151,7 +153,7 @@ def test_large_database_tables_are_landed_in_slices(monkeypatch):
     """Made-up connection settings and a recording reader; nothing connects."""
     calls = []
     reader = SimpleNamespace(jdbc=lambda url, table, predicates, properties: calls.append((url, table, predicates, properties)))
-    monkeypatch.setattr(JdbcSource, "key_range", lambda self, name, column: (20200101, 20231231))
+    monkeypatch.setattr(JdbcSource, "slice_starts", lambda self, name, column: [20200101 + i for i in range(self.slices)])
     monkeypatch.setenv("SOURCE_DB_PASSWORD", "made-up")
     args = _parser().parse_args(["refresh", "--source", "jdbc:sqlserver://db.invalid", "--source-options", "user=u", "--warehouse", "/w"])
     open_source(SimpleNamespace(read=reader), args).table("FactInternetSales")
@@ -161,6 +163,52 @@ def test_large_database_tables_are_landed_in_slices(monkeypatch):
     assert (properties["user"], properties["password"]) == ("u", "made-up")
 
 
+def test_database_slices_hold_about_as_many_rows(sf_dir):
+    """DuckDB stands in for the source database, over the sales extract."""
+    con = duck_for(sf_dir)
+    total = con.execute("SELECT count(*) FROM fact_internet_sales").fetchone()[0]
+    for slices in (1, 8, 32):
+        starts = [r[0] for r in con.execute(slice_starts_sql("fact_internet_sales", "OrderDateKey", slices)).fetchall()]
+        sizes = [con.execute(f"SELECT count(*) FROM fact_internet_sales WHERE {p}").fetchone()[0] for p in start_predicates("OrderDateKey", starts)]
+        assert len(sizes) == slices and sum(sizes) == total and max(sizes) <= 2 * total / slices
+    con.execute("CREATE TABLE t AS SELECT * FROM (VALUES (NULL), (NULL), (7), (7), (9)) v(k)")
+    starts = [r[0] for r in con.execute(slice_starts_sql("t", "k", 4)).fetchall()]
+    assert sum(con.execute(f"SELECT count(*) FROM t WHERE {p}").fetchone()[0] for p in start_predicates("k", starts)) == 5
+    assert start_predicates("k", []) == ["1 = 1"]
+
+
+@pytest.fixture
+def recorded(monkeypatch):
+    """A database warehouse that records statements and connects to nothing; its settings are made up."""
+    statements = []
+    monkeypatch.setattr(jdbc_warehouse, "write_counted", lambda df, save, label: 5)
+    monkeypatch.setattr(JdbcWarehouse, "check_not_input", lambda self, df, layer, name: None)
+    monkeypatch.setattr(JdbcWarehouse, "count", lambda self, table: 5 if table == "public.stg_DimProduct__new" else 6)
+    monkeypatch.setattr(JdbcWarehouse, "tables", lambda self: ["src_dimproduct"])
+    monkeypatch.setattr(JdbcWarehouse, "execute", lambda self, sql: statements.append(sql))
+    return statements
+
+
+def test_database_write_replaces_a_table_only_once_it_is_complete(recorded):
+    warehouse = JdbcWarehouse(None, "jdbc:postgresql://db.invalid/dw", {})
+    assert warehouse.write(None, "stg", "DimProduct").rows == 5
+    assert recorded == [["DROP TABLE IF EXISTS public.stg_DimProduct", "ALTER TABLE public.stg_DimProduct__new RENAME TO stg_DimProduct"]]
+    with pytest.raises(jdbc_warehouse.IncompleteWrite):
+        warehouse.write(None, "src", "DimProduct")
+    assert len(recorded) == 1
+
+
+def test_command_line_resets_and_exports_database_tables(recorded, monkeypatch, capsys):
+    exported = []
+    monkeypatch.setattr(cli, "SparkSession", SimpleNamespace(builder=SimpleNamespace(appName=lambda n: SimpleNamespace(config=lambda *a: SimpleNamespace(getOrCreate=lambda: None)))))
+    monkeypatch.setattr(cli, "export_landed", lambda warehouse, root, tables: exported.append((type(warehouse), root)) or {"DimProduct": 3})
+    target = ["--warehouse", "jdbc:postgresql://db.invalid/dw"]
+    assert cli.main(["reset", *target, "--tables", "src_DimProduct", "stg_DimProduct"]) == 0
+    assert recorded == [["DROP TABLE public.src_DimProduct"]]
+    assert cli.main(["export", *target, "--csv-root", "/c", "--tables", "DimProduct"]) == 0 and exported == [(JdbcWarehouse, "/c")]
+    assert capsys.readouterr().out.split() == ["src_DimProduct", "dropped", "stg_DimProduct", "missing", "DimProduct", "3"]
+
+
 def test_cluster_sessions_need_a_shared_folder():
     conf = SimpleNamespace(get=lambda key, default=None: default)
     context = SimpleNamespace(master="spark://master:7077", getConf=lambda: conf)
