@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimflow.operators.layout import clustered, file_ranges
 from dimflow.operators.row_index import row_indexed
 from dimflow.plans import product as P
 from dimflow.plans.product_jobs import (
@@ -381,3 +382,19 @@ REFRESH_REPORT_SQL = (
     + " UNION ALL SELECT 'stg_DimProductCategory', 'stg', (SELECT count(*) FROM dim_product_category), 'ok'"
     + f" UNION ALL SELECT 'prd_DimProductCategory', 'prd', (SELECT count(*) FROM ({PRODUCT_HIERARCHY_SQL}) h), 'ok'"
 )
+
+
+CLUSTERED_FILES = 64
+
+
+def cluster_landed_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the sales table so that lookups by customer or by order date skip most files; report each file's ranges."""
+    wh = warehouse_for_run(spark, "clustered-sales")
+    sales = FileSource(spark, source_dir).given("fact_internet_sales")
+    wh.write(clustered(sales, "CustomerKey", "OrderDateKey", CLUSTERED_FILES), "src", "FactInternetSales")
+    ranges = file_ranges(wh.read("src", "FactInternetSales"), "CustomerKey", "OrderDateKey")
+    # One row per file is left here.
+    return ranges.select(
+        F.row_number().over(Window.orderBy("file")).alias("file_no"), "row_count", F.col("min_first").alias("min_customer"),
+        F.col("max_first").alias("max_customer"), F.col("min_second").alias("min_order_date"), F.col("max_second").alias("max_order_date"),
+    )

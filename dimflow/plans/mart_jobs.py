@@ -51,9 +51,7 @@ FROM k LEFT JOIN c ON c.ProductKey = k.valid_key LEFT JOIN h ON h.ProductKey = k
 """
 
 
-def publish_sales_mart_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish every order line with its valid product version, category and country."""
-    src = FileSource(spark, source_dir)
+def _published_mart(spark: SparkSession, src: FileSource) -> DataFrame:
     products = src.given("dim_product")
     mart = M.sales_mart(_latest(src), products, clean_product(products), hierarchy_from(src), src.given("dim_sales_territory"))
     wh = warehouse_for_run(spark, "sales-mart")
@@ -61,6 +59,11 @@ def publish_sales_mart_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read("prd", "FactInternetSales")
 
 
+def publish_sales_mart_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish every order line with its valid product version, category and country."""
+    return _published_mart(spark, FileSource(spark, source_dir))
+
+
 SALES_CLOSE_RESTATEMENTS_SQL = f"""
 WITH c AS ({LATEST_SALES_REVISION_SQL}),
      k AS (SELECT f.*, row_number() OVER (PARTITION BY f.SalesOrderNumber, f.SalesOrderLineNumber
@@ -160,3 +163,51 @@ def products_bought_together_job(spark: SparkSession, source_dir: str) -> DataFr
     """Product pairs of the same order, with how much more often than by chance they meet."""
     src = FileSource(spark, source_dir)
     return M.bought_together(_latest(src), src.given("dim_product"))
+
+
+SALES_CUBE_SQL = f"""
+WITH m AS ({PUBLISH_SALES_MART_SQL})
+SELECT ProductCategoryName, SalesTerritoryCountry, CAST(year(OrderDate) AS INTEGER) AS order_year, count(*) AS order_lines,
+       count(DISTINCT SalesOrderNumber) AS orders, count(DISTINCT CustomerKey) AS customers, CAST(sum(SalesAmount) AS DECIMAL(29,4)) AS sales_amount
+FROM m GROUP BY CUBE (ProductCategoryName, SalesTerritoryCountry, CAST(year(OrderDate) AS INTEGER))
+"""
+
+
+def sales_cube_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, customers and sales by category, country and year, at every level of detail."""
+    return M.sales_cube(_published_mart(spark, FileSource(spark, source_dir))).drop("level")
+
+
+SALES_CHANGE_DRIVERS_SQL = f"""
+WITH m AS ({PUBLISH_SALES_MART_SQL}),
+     s AS (SELECT m.ProductCategoryName AS c, coalesce(p.ProductAlternateKey, '') AS k, year(m.OrderDate) AS y, sum(m.OrderQuantity) AS q, sum(m.SalesAmount) AS a
+           FROM m LEFT JOIN dim_product p USING (ProductKey) GROUP BY ALL),
+     b AS (SELECT coalesce(n.c, o.c) AS c, coalesce(n.y, o.y + 1) AS y, coalesce(n.q, 0) AS q, coalesce(n.a, 0) AS a, coalesce(o.q, 0) AS q0, coalesce(o.a, 0) AS a0
+           FROM s n FULL JOIN s o ON n.c = o.c AND n.k = o.k AND n.y = o.y + 1)
+SELECT c AS ProductCategoryName, CAST(y AS INTEGER) AS order_year, CAST(sum(a0) AS DECIMAL(29,4)) AS prior_amount, CAST(sum(a) AS DECIMAL(29,4)) AS sales_amount,
+       coalesce(sum(CAST(q - q0 AS DOUBLE) * a0 / q0) FILTER (WHERE q > 0 AND q0 > 0), 0) AS quantity_effect,
+       coalesce(sum(a - CAST(q AS DOUBLE) * a0 / q0) FILTER (WHERE q > 0 AND q0 > 0), 0) AS price_effect,
+       CAST(coalesce(sum(a - a0) FILTER (WHERE NOT (q > 0 AND q0 > 0)), 0) AS DECIMAL(29,4)) AS range_effect
+FROM b WHERE (c, y) IN (SELECT (c, y) FROM s) GROUP BY c, y
+"""
+
+
+def sales_change_drivers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How quantity, price and the range of products moved each category's sales since the year before."""
+    src = FileSource(spark, source_dir)
+    return M.change_drivers(_published_mart(spark, src), src.given("dim_product"))
+
+
+OPEN_ORDER_BACKLOG_SQL = f"""
+WITH l AS ({LATEST_SALES_REVISION_SQL}),
+     d AS (SELECT CAST(unnest(generate_series(min(CAST(OrderDate AS DATE)), max(CAST(OrderDate AS DATE)), INTERVAL 1 DAY)) AS DATE) AS day FROM l)
+SELECT d.day, count(l.SalesOrderNumber) AS open_lines, count(DISTINCT l.SalesOrderNumber) AS open_orders,
+       CAST(coalesce(sum(l.SalesAmount), 0) AS DECIMAL(29,4)) AS open_amount, count(*) FILTER (WHERE CAST(l.DueDate AS DATE) < d.day) AS overdue_lines
+FROM d LEFT JOIN l ON CAST(l.OrderDate AS DATE) <= d.day AND (l.ShipDate IS NULL OR CAST(l.ShipDate AS DATE) > d.day)
+GROUP BY d.day
+"""
+
+
+def open_order_backlog_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines waiting for shipment on each day."""
+    return M.order_backlog(_latest(FileSource(spark, source_dir)))

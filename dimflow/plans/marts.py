@@ -192,3 +192,90 @@ def bought_together(latest: DataFrame, products: DataFrame) -> DataFrame:
         pairs = pairs.join(per_product.withColumnsRenamed({"ProductAlternateKey": f"product_{side}", "orders": f"orders_{side}"}), f"product_{side}")
     lift = F.col("orders_together").cast("double") * F.lit(float(orders)) / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
+CUBE = ("ProductCategoryName", "SalesTerritoryCountry", "order_year")
+
+
+def sales_cube(mart: DataFrame) -> DataFrame:
+    """Lines, orders, customers and sales for every subset of category, country and year, in one pass.
+
+    A column outside the subset is NULL.  ``level`` is the subset's ``grouping_id``: it
+    tells these totals from rows whose own value is NULL.  Orders and customers
+    count once per row of the result.  Lines of one order are added up before
+    the cube multiplies rows.
+    """
+    per_order = mart.groupBy(*CUBE[:2], F.year("OrderDate").alias("order_year"), "SalesOrderNumber", "CustomerKey").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("SalesAmount").alias("amount")
+    )
+    return per_order.cube(*CUBE).agg(
+        F.grouping_id().alias("level"), F.sum("lines").cast("bigint").alias("order_lines"),
+        F.count_distinct("SalesOrderNumber").alias("orders"), F.count_distinct("CustomerKey").alias("customers"),
+        F.sum("amount").cast("decimal(29,4)").alias("sales_amount"),
+    )
+
+
+def change_drivers(mart: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category and year, the year before and what moved sales since: quantity, price, or the range of products.
+
+    A product sold in both years (both quantities above 0) moves sales by its
+    quantity at the old price, and by its price at the new quantity.  Any other product counts as a
+    change of the range.  Versions of a product count together, and so do all lines of unknown products.
+    """
+    amount = "decimal(29,4)"
+    sold = mart.groupBy("ProductCategoryName", "ProductKey", F.year("OrderDate").alias("order_year")).agg(
+        F.sum("OrderQuantity").alias("q"), F.sum("SalesAmount").alias("a")
+    )
+    sold = sold.join(products.select("ProductKey", "ProductAlternateKey"), "ProductKey", "left")
+    sold = sold.groupBy("ProductCategoryName", "ProductAlternateKey", "order_year").agg(F.sum("q").alias("q"), F.sum("a").cast(amount).alias("a"))
+    # Each year's sales count as this year's, and as those of the year before the next one.
+    this = sold.select("*", F.lit(0).alias("q0"), F.lit(0).cast(amount).alias("a0"), F.lit(1).alias("own"))
+    before = sold.select(
+        "ProductCategoryName", "ProductAlternateKey", (F.col("order_year") + 1).alias("order_year"), F.lit(0).alias("q"),
+        F.lit(0).cast(amount).alias("a"), F.col("q").alias("q0"), F.col("a").alias("a0"), F.lit(0).alias("own"),
+    )
+    both = this.unionByName(before).groupBy("ProductCategoryName", "ProductAlternateKey", "order_year").agg(
+        *[F.sum(c).alias(c) for c in ("q", "q0", "own")], *[F.sum(c).cast(amount).alias(c) for c in ("a", "a0")]
+    )
+    stayed = (F.col("q") > 0) & (F.col("q0") > 0)
+    a, a0, q, q0 = (F.col(c).cast("double") for c in ("a", "a0", "q", "q0"))
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0))
+    return both.groupBy("ProductCategoryName", "order_year").agg(
+        total("a0").cast(amount).alias("prior_amount"), total("a").cast(amount).alias("sales_amount"),
+        total(F.when(stayed, (q - q0) * a0 / q0)).cast("double").alias("quantity_effect"),
+        total(F.when(stayed, a - q * a0 / q0)).cast("double").alias("price_effect"),
+        total(F.when(~stayed, F.col("a") - F.col("a0"))).cast(amount).alias("range_effect"), F.sum("own").alias("own"),
+    ).where("own > 0").drop("own")  # years without sales have no row
+
+
+def order_backlog(latest: DataFrame) -> DataFrame:
+    """Open order lines on every day from the first to the last order: their number, orders, value, and those overdue.
+
+    A line is open from its order date to the day before its shipment.  Lines
+    only mark the days on which they come and go; running totals do the rest, so
+    the cost does not follow how long lines stay open.
+    """
+    day = lambda c: F.to_date(c)
+    lines = latest.select(
+        "SalesOrderNumber", day("OrderDate").alias("opened"), day("ShipDate").alias("closed"), day("DueDate").alias("due"), "SalesAmount"
+    ).where("closed IS NULL OR closed > opened")
+    overdue = F.greatest("opened", F.date_add("due", 1))
+    # An order is open while any of its lines is: its lines' periods all begin on the order date.
+    orders = lines.groupBy("SalesOrderNumber", "opened").agg(F.when(F.count_if(F.col("closed").isNull()) == 0, F.max("closed")).alias("closed"))
+    parts = [
+        (lines, "opened", "closed", {"open_lines": F.lit(1), "open_amount": F.col("SalesAmount")}),
+        (lines.withColumn("late", overdue).where("due IS NOT NULL AND (closed IS NULL OR late < closed)"), "late", "closed", {"overdue_lines": F.lit(1)}),
+        (orders, "opened", "closed", {"open_orders": F.lit(1)}),
+    ]
+    kinds = {"open_lines": "bigint", "open_orders": "bigint", "open_amount": "decimal(29,4)", "overdue_lines": "bigint"}
+    span = latest.agg(F.min(day("OrderDate")).alias("first"), F.max(day("OrderDate")).alias("last")).where("first IS NOT NULL")
+    moves = span.select(F.explode(F.sequence("first", "last")).alias("day"), *[F.lit(0).cast(t).alias(c) for c, t in kinds.items()])
+    for rows, start, end, values in parts:
+        for when, sign in ((start, 1), (end, -1)):
+            change = [(values[c] * sign if c in values else F.lit(0)).cast(t).alias(c) for c, t in kinds.items()]
+            moves = moves.unionByName(rows.where(F.col(when).isNotNull()).select(F.col(when).alias("day"), *change))
+    per_day = moves.groupBy("day").agg(*[F.sum(c).cast(t).alias(c) for c, t in kinds.items()])
+    # One row per calendar day is left here.
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    totals = per_day.select("day", *[F.sum(c).over(so_far).cast(t).alias(c) for c, t in kinds.items()])
+    return totals.join(F.broadcast(span), (F.col("day") >= F.col("first")) & (F.col("day") <= F.col("last"))).select("day", *kinds)

@@ -24,6 +24,9 @@ JOBS_WITH_SQL = [
     (M.fiscal_sales_comparison_job, M.FISCAL_SALES_COMPARISON_SQL),
     (M.customer_retention_job, M.CUSTOMER_RETENTION_SQL),
     (M.products_bought_together_job, M.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (M.sales_cube_job, M.SALES_CUBE_SQL),
+    (M.sales_change_drivers_job, M.SALES_CHANGE_DRIVERS_SQL),
+    (M.open_order_backlog_job, M.OPEN_ORDER_BACKLOG_SQL),
     (L.replicate_tables_job, L.REPLICATE_TABLES_SQL),
     (P.clean_product_job, P.CLEAN_PRODUCT_SQL),
     (P.clean_product_category_job, P.CLEAN_PRODUCT_CATEGORY_SQL),
@@ -104,6 +107,7 @@ ODD_SUBSET = [(j, s) for j, s in JOBS_WITH_SQL if j.__name__ in {
     "duplicate_dimension_keys_job", "sales_version_mismatch_job", "product_version_overlaps_job", "restated_sales_lines_job",
     "repair_product_history_job", "publish_sales_mart_job", "sales_close_restatements_job", "customer_profile_job",
     "fiscal_sales_comparison_job", "customer_retention_job", "products_bought_together_job", "rebuild_after_reset_job",
+    "sales_cube_job", "sales_change_drivers_job", "open_order_backlog_job",
 }]
 
 
