@@ -33,22 +33,38 @@ BLOCKS = REGIONS | frozenset(
     "p pre summary tbody tfoot th thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words of a class, id or role that mark an element as not part of the article.
+#: Words that mark an element as not part of the article, if its class, id or role says nothing else.
 UNWANTED = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
-    r"footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|"
-    r"reply|search|share|sharing|sidebar|skip|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
-    re.I,
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|menu|modal|"
+    r"nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|reply|search|share|sharing|sidebar|skip|social|"
+    r"sponsor\w*|subscribe|toolbar|widget"
 )
+#: Words that add nothing to those: a "comment-list" holds comments, but a "share-price" is no share button.
+NEUTRAL = re.compile(r"area|articles?|bar|block|body|bottom|box|buttons?|container|content|form|inner|item|left|links?|list|main|outer|posts?|right|section|site|text|top|wrap|wrapper|\d*")
+#: Of the unwanted words, those that tell only where an element stands; a whole page may stand in one.
+PLACES = re.compile(r"masthead|modal|popup|sidebar|toolbar|widget")
 SPACE = re.compile(r"\s+")
 WINDOW = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
+def unwanted(name: str, places: bool = True) -> bool:
+    """Whether a whole class name, id or role speaks of page furniture, such as ``ad-box`` but not ``no-sidebar``.
+
+    Without ``places``, names that only tell a place do not count.
+    """
+    parts = [p for p in re.split(r"[_-]+", name.lower()) if places or not PLACES.fullmatch(p)]
+    return any(map(UNWANTED.fullmatch, parts)) and all(UNWANTED.fullmatch(p) or NEUTRAL.fullmatch(p) for p in parts)
+
+
 class Lines(HTMLParser):
-    """Lines of text with their number of tags and the region elements around them."""
+    """Lines of text with their number of tags and the region elements around them.
+
+    Elements with an :func:`unwanted` name are skipped.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, places: bool = True) -> None:
         super().__init__(convert_charrefs=True)
+        self.places = places
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.open: list[tuple[str, bool]] = []  # name, whether its text is skipped
         self.regions: list[int] = [0]
@@ -74,7 +90,10 @@ class Lines(HTMLParser):
             self.open, self.skipping = [x for x in self.open if x[0] == "html"], 0
         marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        skip = tag in SKIPPED or tag not in ("html", "body", "article", "main") and bool(hidden or marks and UNWANTED.search(marks))
+        skip = tag in SKIPPED or tag not in ("html", "body", "article", "main") and bool(hidden or marks and any(unwanted(m, self.places) for m in marks.split()))
+        if tag == "main" and self.skipping:  # what holds the main part is no furniture, whatever its name
+            self.open = [(name, held and name in SKIPPED) for name, held in self.open]
+            self.skipping = sum(held for _, held in self.open)
         self.open.append((tag, skip))
         self.skipping += skip
         if tag in REGIONS:
@@ -134,12 +153,15 @@ def main_text(html: str | None) -> str:
     """The article of one page; empty if there is none."""
     if not html:
         return ""
-    parser = Lines()
-    parser.feed(html)
-    parser.close()
-    parser.end_line()
-    lines = parser.lines
-    if not lines:
+    for places in (True, False):  # if no text is left, all of it stands in a "sidebar" or the like
+        parser = Lines(places)
+        parser.feed(html)
+        parser.close()
+        parser.end_line()
+        lines = parser.lines
+        if lines:
+            break
+    else:
         return ""
     region = content_region(lines, parser.names)
     return " ".join(text for text, _, path in lines if region in path)

@@ -240,6 +240,15 @@ def test_article_text_without_the_rest(tag):
     assert html_text.main_text(page) == "Title & more First é paragraph Short. A longer last paragraph with several words in it."
 
 
+@pytest.mark.parametrize("wrapper", ["no-sidebar", "has-sidebar", "page has_sidebar", "sidebar", "widget-content"])
+def test_names_do_not_cost_a_page_its_text(wrapper):
+    page = f"<nav>Menu</nav><div class='{wrapper}'><div class='ad-box'>Buy</div><main><p>The story.</p><p class='share-price'>Shares rose.</p></main></div>"
+    page += "<div class='comment-list'><p>A much longer comment by some reader of the story.</p></div><div id=share-buttons>Send</div>"
+    assert html_text.main_text(page) == "The story. Shares rose."
+    assert html_text.main_text(f"<div class='{wrapper}'><p>The whole story.</p></div>") == "The whole story."
+    assert html_text.main_text("<div class='comments sidebar'><p>Only a comment.</p></div>") == ""
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<nav>only a menu</nav>"), (4, "u", "plain text"), (4, "u", "plain text"), (5, "u", "<p>open <i>tags"), (6, "u", "<" * 50)]
     pages = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, text string")
