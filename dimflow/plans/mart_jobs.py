@@ -6,6 +6,8 @@ for the tests.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dimflow.operators.revisions import latest_revision
@@ -13,6 +15,7 @@ from dimflow.plans import marts as M
 from dimflow.plans.product import clean_product
 from dimflow.plans.product_jobs import CLEAN_PRODUCT_SQL, PRODUCT_HIERARCHY_SQL, hierarchy_from, warehouse_for_run
 from dimflow.plans.sales_jobs import LATEST_SALES_REVISION_SQL
+from dimflow.session import stage, unstage
 from dimflow.sources.catalog import FileSource
 
 
@@ -20,6 +23,21 @@ def _latest(src: FileSource) -> DataFrame:
     return latest_revision(src.given("fact_internet_sales"))
 
 
+def _publish(spark: SparkSession, src: FileSource, columns: Sequence[str], build: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    """Write the table that ``build`` makes of the latest lines, and read it back.
+
+    Such a table needs the lines several times.  Their few ``columns`` are stored
+    once, so that the whole sales table is shuffled by line only once.
+    """
+    lines, staged_at = stage(_latest(src).select(*columns), "latest-lines")
+    try:
+        wh = warehouse_for_run(spark, "published")
+        wh.write(build(lines), "prd", name)
+        return wh.read("prd", name)
+    finally:
+        unstage(spark, staged_at)
+
+
 REPAIR_PRODUCT_HISTORY_SQL = """
 WITH v AS (SELECT *, lead(StartDate) OVER (PARTITION BY ProductAlternateKey ORDER BY StartDate, ProductKey) AS next_start FROM dim_product),
      r AS (SELECT *, least(coalesce(EndDate, next_start), coalesce(next_start, EndDate)) AS new_end FROM v)
@@ -53,10 +71,8 @@ FROM k LEFT JOIN c ON c.ProductKey = k.valid_key LEFT JOIN h ON h.ProductKey = k
 
 def _published_mart(spark: SparkSession, src: FileSource) -> DataFrame:
     products = src.given("dim_product")
-    mart = M.sales_mart(_latest(src), products, clean_product(products), hierarchy_from(src), src.given("dim_sales_territory"))
-    wh = warehouse_for_run(spark, "sales-mart")
-    wh.write(mart, "prd", "FactInternetSales")
-    return wh.read("prd", "FactInternetSales")
+    cleaned, hierarchy, territories = clean_product(products), hierarchy_from(src), src.given("dim_sales_territory")
+    return _publish(spark, src, M.MART_INPUT, lambda lines: M.sales_mart(lines, products, cleaned, hierarchy, territories), "FactInternetSales")
 
 
 def publish_sales_mart_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,10 +120,8 @@ FROM dim_customer c FULL JOIN s ON c.CustomerKey = s.CustomerKey
 def customer_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish one row per customer with name, home and purchase history."""
     src = FileSource(spark, source_dir)
-    profiles = M.customer_profiles(_latest(src), src.given("dim_customer"), src.given("dim_sales_territory"), hierarchy_from(src))
-    wh = warehouse_for_run(spark, "customer-profile")
-    wh.write(profiles, "prd", "DimCustomer")
-    return wh.read("prd", "DimCustomer")
+    customers, territories, hierarchy = src.given("dim_customer"), src.given("dim_sales_territory"), hierarchy_from(src)
+    return _publish(spark, src, M.PROFILE_INPUT, lambda lines: M.customer_profiles(lines, customers, territories, hierarchy), "DimCustomer")
 
 
 FISCAL_SALES_COMPARISON_SQL = f"""

@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 from dimflow.operators.joins import lookup_join
 from dimflow.operators.revisions import LINE_KEY
 from dimflow.plans.sales import order_month
+from dimflow.session import stage
 
 MISSING = "N/A"
+#: The columns of order lines that sales_mart and customer_profiles read.
+MART_INPUT = (*LINE_KEY, "CustomerKey", "OrderDate", "ProductKey", "SalesTerritoryKey", "OrderQuantity", "SalesAmount")
+PROFILE_INPUT = ("CustomerKey", "SalesOrderNumber", "ProductKey", "OrderDate", "SalesAmount")
 
 
 def _or_missing(column: str) -> Column:
@@ -73,7 +77,7 @@ def sales_mart(latest: DataFrame, products: DataFrame, cleaned: DataFrame, hiera
         .withColumnRenamed("ProductKey", "valid_key")
         .withColumnsRenamed({"booked_key": "ProductKey"})
     )
-    lines = latest.select(*LINE_KEY, "CustomerKey", "OrderDate", "ProductKey", "SalesTerritoryKey", "OrderQuantity", "SalesAmount")
+    lines = latest.select(*MART_INPUT)
     countries = territories.select("SalesTerritoryKey", "SalesTerritoryCountry")
     joined = lookup_join(lines.join(resolved, ["ProductKey", "OrderDate"], "left"), countries, "SalesTerritoryKey", "left", hot_from=lines)
     return joined.select(
@@ -176,10 +180,12 @@ def retention(latest: DataFrame, customers: DataFrame, territories: DataFrame) -
 def bought_together(latest: DataFrame, products: DataFrame) -> DataFrame:
     """Pairs of products found in the same order, and how much more often than by chance (``lift``).
 
-    An order is reduced to its different products before they are paired.
+    An order is reduced to its different products before they are paired.  These are
+    stored once, as they are read four times.
     """
     lines = latest.select("SalesOrderNumber", "ProductKey").distinct()
     baskets = lines.join(products.select("ProductKey", "ProductAlternateKey"), "ProductKey").select("SalesOrderNumber", "ProductAlternateKey").distinct()
+    baskets, _ = stage(baskets, "baskets")
     orders = baskets.agg(F.count_distinct("SalesOrderNumber")).first()[0]
     per_product = baskets.groupBy("ProductAlternateKey").agg(F.count(F.lit(1)).alias("orders"))
     a = baskets.withColumnRenamed("ProductAlternateKey", "product_a")

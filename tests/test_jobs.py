@@ -138,3 +138,23 @@ def test_validate_source_schema(spark, sf_dir):
     assert got[("DimProduct", "EndDate")] == (True, "timestamp_ntz")
     assert got[("DimProductSubcategory", "ProductCategoryKey")] == (True, "bigint")
     assert all(found for found, _ in got.values())
+
+
+def test_marts_shuffle_the_sales_table_once(spark, sf_dir, monkeypatch):
+    """What is built on the latest lines reads a stored copy, not the sales table again."""
+    plans = []
+
+    def keep_plan(build):
+        def wrapped(lines, *args):
+            built = build(lines, *args)
+            plans.append(built._jdf.queryExecution().toString())
+            return built
+        return wrapped
+
+    for name in ("sales_mart", "customer_profiles", "bought_together"):
+        monkeypatch.setattr(M.M, name, keep_plan(getattr(M.M, name)))
+    M.publish_sales_mart_job(spark, sf_dir)
+    M.customer_profile_job(spark, sf_dir)
+    M.products_bought_together_job(spark, sf_dir)
+    assert len(plans) == 3
+    assert not any("RevisionNumber" in plan for plan in plans)
