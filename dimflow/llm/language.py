@@ -38,7 +38,7 @@ def learn_dictionaries(labelled: DataFrame, seed: int = 5) -> dict[str, bytes]:
     Takes a fixed-size sample: ``SAMPLE_DOCS`` documents per language, of a
     length within ``SAMPLE_CHARS`` (languages that have too few of that length
     take part with shorter ones too, then with longer ones), in the order of a
-    hash.  Null languages and empty texts teach nothing.
+    hash.  Of each, the first ``2 * DICTIONARY_BYTES // SAMPLE_DOCS`` bytes are learnt.  Null languages and empty texts teach nothing.
     """
     n = F.length("text")
     usable = labelled.where(F.col("lang").isNotNull() & (n > 0))

@@ -36,12 +36,16 @@ def choose_bands(threshold: float, recall: float, most: int = MAX_BANDS) -> tupl
 
     Two sets of similarity ``s`` agree in a band of ``r`` rows with probability
     ``s ** r``, and miss each other in all ``b`` bands with ``(1 - s ** r) ** b``.
+    A threshold so low that ``most`` bands miss the recall is an error.
     """
-    best = (most, 1)
+    best = None
     for rows in range(1, 33):
-        bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**rows))
+        agree = threshold**rows
+        bands = 1 if agree == 1 else math.ceil(math.log(1 - recall) / math.log1p(-agree))
         if bands <= most:
             best = (bands, rows)
+    if best is None:
+        raise ValueError(f"{most} bands cannot find pairs of similarity {threshold} with a recall of {recall}")
     return best
 
 

@@ -27,7 +27,8 @@ SEED_WORDS = (
 )
 #: The splitter knows the most frequent words, up to so many; the word model has no such bound.
 MODEL_WORDS = 200_000
-LONGEST_WORD = 24
+#: What each letter of an unknown word costs, as a negative log probability.
+UNKNOWN_LETTER = 2.3
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -60,19 +61,25 @@ class Splitter:
     def __init__(self, counts: dict[str, int]) -> None:
         total = sum(counts.values()) or 1
         self.cost = {w: math.log(total / n) for w, n in counts.items() if n > 0}
+        self.lengths = sorted({len(w) for w in self.cost}, reverse=True)
         self.unknown = math.log(total) + 1.0
         self.split = lru_cache(maxsize=100_000)(self._split)
 
     def _split(self, letters: str) -> tuple[str, ...]:
         """An unknown word costs more per letter than any known one, so it stays whole only if no words fit inside."""
-        best = [0.0] + [math.inf] * len(letters)
-        back = [0] * (len(letters) + 1)
+        best, back = [0.0], [0]
+        unknown_from = 0  # where an unknown word that ends here, or later, had best begin
         for end in range(1, len(letters) + 1):
-            for start in range(max(0, end - LONGEST_WORD), end):
-                word = letters[start:end]
-                cost = best[start] + self.cost.get(word, self.unknown + 2.3 * len(word))
-                if cost < best[end]:
-                    best[end], back[end] = cost, start
+            cost, start = best[unknown_from] + self.unknown + UNKNOWN_LETTER * (end - unknown_from), unknown_from
+            for length in self.lengths:
+                if length <= end:
+                    known = best[end - length] + self.cost.get(letters[end - length : end], math.inf)
+                    if known < cost:
+                        cost, start = known, end - length
+            best.append(cost)
+            back.append(start)
+            if cost - UNKNOWN_LETTER * end < best[unknown_from] - UNKNOWN_LETTER * unknown_from:
+                unknown_from = end
         words, end = [], len(letters)
         while end:
             words.append(letters[back[end] : end])

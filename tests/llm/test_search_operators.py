@@ -315,3 +315,39 @@ def test_pipeline_keeps_clean_documents(spark, sf_dir):
     packed = corpus_pipeline.run(spark, sf_dir)
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 4096").count() == 0
     assert packed.count() > 500
+
+
+def test_names_split_like_an_exhaustive_search():
+    r = random.Random(3)
+    counts = {"".join(r.choices("abc", k=r.randint(1, 4))): r.randint(1, 60) for _ in range(12)}
+    s = url_filter.Splitter(counts)
+
+    def cost(words):
+        return sum(s.cost.get(w, s.unknown + url_filter.UNKNOWN_LETTER * len(w)) for w in words)
+
+    for _ in range(150):
+        name = "".join(r.choices("abcx", k=r.randint(1, 9)))
+        ways = []
+        for cuts in range(2 ** (len(name) - 1)):
+            ends = [i for i in range(1, len(name)) if cuts >> (i - 1) & 1] + [len(name)]
+            ways.append([name[a:b] for a, b in zip([0, *ends], ends)])
+        found = s.split(name)
+        assert "".join(found) == name
+        assert cost(found) == pytest.approx(min(map(cost, ways)))
+
+
+def test_an_unknown_name_stays_whole_at_any_length():
+    s = url_filter.Splitter({"cheap": 50, "pills": 40})
+    assert s.split("xyz" * 50) == ("xyz" * 50,)
+    assert s.split("cheap" + "q" * 60) == ("cheap", "q" * 60)
+
+
+def test_urls_of_an_empty_table(spark):
+    assert url_filter.judge(spark.createDataFrame([], "page_id long, url string"), {"net/": "block"}).collect() == []
+
+
+def test_bands_for_low_and_full_similarity():
+    assert similar_texts.choose_bands(0.3, 0.9995) == (22, 1)
+    assert similar_texts.choose_bands(1.0, 0.9995)[0] == 1
+    with pytest.raises(ValueError, match="recall"):
+        similar_texts.choose_bands(0.1, 0.9995)
