@@ -214,6 +214,20 @@ def test_top_k_matches_all_products(spark, monkeypatch, spread):
         assert found[q] == [(k + 1, i, -s) for k, (s, i) in enumerate(best)]
 
 
+def test_top_k_deals_vectors_to_a_grid(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "GROUP_BYTES", 8 * 8 * 10)
+    monkeypatch.setattr(vector_search, "BLOCK", 32)
+    x = np.random.default_rng(7).integers(-300, 300, (200, 8))
+    vectors = spark.createDataFrame([(i, [int(v) for v in x[i]]) for i in range(200)], "vec_id long, vector array<long>")
+    found = vector_search.top_k(vectors, F.col("vec_id") % 4 == 0, k=3)
+    # A join would pair every block of queries with every block of candidates, or broadcast one side.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Broadcast" not in plan
+    best = [(q, s + 1, i, int(x[i] @ x[q])) for q in range(0, 200, 4)
+            for s, i in enumerate(sorted((i for i in range(200) if i != q), key=lambda i: (-int(x[i] @ x[q]), i))[:3])]
+    assert sorted(map(tuple, found.collect())) == best
+
+
 def test_top_k_of_a_repeated_query(spark):
     vectors = spark.createDataFrame([(0, [1, 1])] * 3 + [(i, [i, 0]) for i in range(1, 9)], "vec_id long, vector array<long>")
     found = vector_search.top_k(vectors, F.col("vec_id") == 0).orderBy("rank").collect()
