@@ -1,8 +1,9 @@
 """Find the rows in which two copies of a large table differ.
 
-Both tables are read where they lie and summed up per range of key hashes, so only a
-few thousand sums are sent.  Rows are then compared in those ranges alone whose
-sums differ.
+Each row is first reduced to a hash of its key and a digest of its values.  The digests
+are summed up per range of key hashes where they lie, so only a few thousand sums are
+sent.  Those of the ranges whose sums differ are then summed up per key.  Whole rows
+are only compared for the keys that differ, however many ranges these are spread over.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.operators.digests import digest_sums, row_digest
-from dimflow.session import stage
+from dimflow.session import stage, unstage
 
 RANGES = 2**16
+BROADCAST_KEYS = 4_000_000
 
 
 def differing_ranges(source: DataFrame, landed: DataFrame, keys: Sequence[str], ranges: int = RANGES) -> DataFrame:
@@ -30,6 +32,28 @@ def differing_ranges(source: DataFrame, landed: DataFrame, keys: Sequence[str],
     return both.where(~same).select("hash_range")
 
 
+def _differing_keys(source: DataFrame, landed: DataFrame, keys: Sequence[str], ranges: int) -> DataFrame:
+    """``_key``: hashes of the keys whose rows differ, stored."""
+    digests = [
+        stage(table.select(F.xxhash64(*keys).alias("_key"), row_digest(source.columns).alias("_row")), "row-digests")
+        for table in (source, landed)
+    ]
+    found, found_at = stage(differing_ranges(digests[0][0], digests[1][0], ["_key"], ranges), "differing-ranges")
+    suspects = F.broadcast(found)  # at most ``ranges`` numbers
+    low, high = F.col("_row").bitwiseAND(F.lit(2**32 - 1)), F.shiftrightunsigned("_row", 32)
+    sides = [
+        table.join(suspects, F.pmod(F.xxhash64("_key"), F.lit(ranges)) == F.col("hash_range")).select(
+            "_key", (low * sign).alias("_low"), (high * sign).alias("_high"))
+        for (table, _), sign in zip(digests, (1, -1))
+    ]
+    # Equal sets of rows cancel out.
+    sums = sides[0].unionByName(sides[1]).groupBy("_key").agg(F.sum("_low").alias("_low"), F.sum("_high").alias("_high"))
+    differing, _ = stage(sums.where("_low <> 0 OR _high <> 0").select("_key"), "differing-keys")
+    for path in (digests[0][1], digests[1][1], found_at):
+        unstage(source.sparkSession, path)
+    return differing
+
+
 def differences(source: DataFrame, landed: DataFrame, keys: Sequence[str], ranges: int = RANGES) -> DataFrame:
     """One row per key whose rows differ, in number or in any value.
 
@@ -41,10 +65,11 @@ def differences(source: DataFrame, landed: DataFrame, keys: Sequence[str], range
     if source.columns != landed.columns:
         raise ValueError("both tables must have the same columns in the same order")
     keys = list(keys)
-    found, _ = stage(differing_ranges(source, landed, keys, ranges), "differing-ranges")
-    suspects = F.broadcast(found.withColumnRenamed("hash_range", "_range"))  # at most ``ranges`` numbers
+    differing = _differing_keys(source, landed, keys, ranges)
+    if differing.count() <= BROADCAST_KEYS:
+        differing = F.broadcast(differing)
     sides = [
-        table.join(suspects, F.pmod(F.xxhash64(*keys), F.lit(ranges)) == F.col("_range")).select(*source.columns, F.lit(side).alias("_side"))
+        table.join(differing, F.xxhash64(*keys) == F.col("_key")).select(*source.columns, F.lit(side).alias("_side"))
         for side, table in enumerate((source, landed))
     ]
     others = [c for c in source.columns if c not in keys]

@@ -10,10 +10,12 @@ from decimal import Decimal
 
 import pytest
 
+from dimflow.operators import reconcile
 from dimflow.operators.changes import apply_changes, find_changes
 from dimflow.operators.history import add_extracts, kept, overwritten
 from dimflow.operators.reconcile import differences, differing_ranges
 from dimflow.plans.sync import sync_by_changes, update_history
+from dimflow.session import stage
 from dimflow.sources import warehouse as W
 from dimflow.sources.warehouse import Warehouse
 
@@ -155,3 +157,18 @@ def test_one_changed_value_is_found_from_sums_alone(spark):
     assert plan.count("partial_sum") >= 2
     assert [tuple(x) for x in differences(source, landed, KEYS).collect()] == [(321, 1, 1, 1, "note")]
     assert differences(source, source, KEYS).count() == 0 and differences(source.limit(0), source.limit(0), KEYS).count() == 0
+
+
+def test_only_rows_of_differing_keys_are_compared(spark, monkeypatch):
+    rows = [(i, 1, "a", 1, "x") for i in range(500)]
+    source, landed = table(spark, rows), table(spark, [(*row[:4], None) if row[0] % 100 == 7 else row for row in rows])
+    stored = {}
+
+    def watched(df, label):
+        stored[label] = stage(df, label)
+        return stored[label]
+
+    monkeypatch.setattr(reconcile, "stage", watched)
+    # All rows lie in one range, which differs.
+    assert {x.id for x in differences(source, landed, KEYS, ranges=1).collect()} == {7, 107, 207, 307, 407}
+    assert stored["differing-keys"][0].count() == 5
