@@ -201,23 +201,44 @@ def bought_together(latest: DataFrame, products: DataFrame) -> DataFrame:
 
 
 CUBE = ("ProductCategoryName", "SalesTerritoryCountry", "order_year")
+CUBE_ROWS_PER_TASK = 1_000_000
 
 
-def sales_cube(mart: DataFrame) -> DataFrame:
-    """Lines, orders, customers and sales for every subset of category, country and year, in one pass.
+def _distinct_per_part(mart: DataFrame, key: str, name: str, tasks: int) -> DataFrame:
+    """How many values of ``key`` occur in each part of the cube.
+
+    The parts in which a value occurs are gathered per value, so the rows to count are
+    no longer distinct ones and add up where they lie.
+    """
+    columns = ["_category", "_country", "_year"]
+    rows = mart.select(key, *[c.alias(n) for c, n in zip((*map(F.col, CUBE[:2]), F.year("OrderDate")), columns)]).where(F.col(key).isNotNull())
+    # Dealt by all columns first: a customer with a large share of all lines is spread over many tasks.
+    occurs = rows.repartition(tasks, key, *columns).distinct()
+    per_value = occurs.repartition(tasks, key).groupBy(key).agg(F.collect_set(F.struct(*columns)).alias("_at"))
+    missing = lambda c: F.lit(None).cast(occurs.schema[c].dataType)
+    # grouping_id has a bit for each column that is left out, the first column's being the highest.
+    part = lambda at, level: F.struct(F.lit(level).cast("bigint").alias("level"), *[
+        (missing(c) if level & (4 >> i) else at[c]).alias(n) for i, (c, n) in enumerate(zip(columns, CUBE))])
+    parts = F.array_distinct(F.flatten(F.transform("_at", lambda at: F.array(*[part(at, level) for level in range(8)]))))
+    return per_value.select(F.explode(parts).alias("_part")).groupBy("_part").agg(F.count(F.lit(1)).alias(name)).select("_part.*", name)
+
+
+def sales_cube(mart: DataFrame, rows_per_task: int = CUBE_ROWS_PER_TASK) -> DataFrame:
+    """Lines, orders, customers and sales for every subset of category, country and year.
 
     A column outside the subset is NULL.  ``level`` is the subset's ``grouping_id``: it
     tells these totals from rows whose own value is NULL.  Orders and customers
-    count once per row of the result.  Lines of one order are added up before
-    the cube multiplies rows.
+    count once per row of the result.  They are counted in one task per
+    ``rows_per_task`` lines, so a task's memory does not grow with the table.
     """
-    per_order = mart.groupBy(*CUBE[:2], F.year("OrderDate").alias("order_year"), "SalesOrderNumber", "CustomerKey").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("SalesAmount").alias("amount")
-    )
-    return per_order.cube(*CUBE).agg(
-        F.grouping_id().alias("level"), F.sum("lines").cast("bigint").alias("order_lines"),
-        F.count_distinct("SalesOrderNumber").alias("orders"), F.count_distinct("CustomerKey").alias("customers"),
-        F.sum("amount").cast("decimal(29,4)").alias("sales_amount"),
+    tasks = max(int(mart.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-mart.count() // rows_per_task))
+    totals = mart.groupBy(*CUBE[:2], F.year("OrderDate").alias("order_year")).agg(F.count(F.lit(1)).alias("lines"), F.sum("SalesAmount").alias("amount"))
+    totals = totals.cube(*CUBE).agg(F.grouping_id().alias("level"), F.sum("lines").alias("order_lines"), F.sum("amount").alias("sales_amount"))
+    rows = totals.unionByName(_distinct_per_part(mart, "SalesOrderNumber", "orders", tasks), allowMissingColumns=True)
+    rows = rows.unionByName(_distinct_per_part(mart, "CustomerKey", "customers", tasks), allowMissingColumns=True)
+    count = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+    return rows.groupBy(*CUBE, "level").agg(
+        *map(count, ("order_lines", "orders", "customers")), F.sum("sales_amount").cast("decimal(29,4)").alias("sales_amount")
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -87,3 +88,19 @@ def test_cube_tells_totals_from_missing_values(spark):
     totals = {tuple(r)[:4]: tuple(r)[4:7] for r in sales_cube(mart).collect()}
     assert totals[(None, None, None, 7)] == (3, 2, 1)  # the grand total
     assert totals[(None, None, None, 3)] == (2, 1, 1)  # all sales without a category
+
+
+def test_cube_counts_in_tasks_of_bounded_size(spark):
+    r = random.Random(5)
+    rows = [(r.choice(["Bikes", "Caps", None]), r.choice(["DE", "FR"]), T0.replace(year=r.choice([2023, 2024])), f"o{r.randrange(60)}", r.choice([None, *range(20)]), 1) for _ in range(400)]
+    mart = spark.createDataFrame(rows, "ProductCategoryName string, SalesTerritoryCountry string, OrderDate timestamp_ntz, SalesOrderNumber string, CustomerKey long, SalesAmount int")
+    cube = sales_cube(mart, rows_per_task=20)
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    assert all(re.search(rf"hashpartitioning\({key}#\w+, 20\)", plan) for key in ("SalesOrderNumber", "CustomerKey"))
+    expected = {}
+    for level in range(8):
+        for row in rows:
+            part = tuple(None if level & (4 >> i) else v for i, v in enumerate((row[0], row[1], row[2].year)))
+            expected.setdefault((*part, level), []).append(row)
+    assert {tuple(x)[:4]: tuple(x)[4:] for x in cube.collect()} == {
+        k: (len(v), len({x[3] for x in v}), len({x[4] for x in v} - {None}), len(v)) for k, v in expected.items()}
